@@ -65,6 +65,19 @@ REQUIRED_HEADERS = tuple(HEADER_COLUMNS)
 # Optional workbook columns kept in staging when present (NULL otherwise).
 EXTRA_COLUMNS = ("comments",)
 
+# Layout of freshly extracted rows: the staging columns with the optional
+# columns placed before the source position.
+EXTRACT_SCHEMA = T.StructType(
+    [f for f in STAGING_SCHEMA.fields if f.name not in SOURCE_ORDER]
+    + [T.StructField(c, T.StringType()) for c in EXTRA_COLUMNS]
+    + [f for f in STAGING_SCHEMA.fields if f.name in SOURCE_ORDER]
+)
+
+# The decoded cell text of every extracted column, before typing.
+EXTRACT_TEXT_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.StringType()) for f in EXTRACT_SCHEMA.fields if f.name not in SOURCE_ORDER]
+)
+
 # Staging columns whose missing cells are stored as the text 'nan' rather
 # than NULL, as the spreadsheet reader renders them.
 NAN_TEXT_COLUMNS = ("speed_limit", "time_text")

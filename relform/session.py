@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "reachable by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "reachable by all executors"
+            )
+        # A single-machine session (tests, local runs) may use its own folder.
+        conf = tempfile.mkdtemp(prefix="relform-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
