@@ -99,7 +99,16 @@ def build_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def built_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return build_model(staging(spark, folder)).tables()
+    """The six model tables built from staging, written once under the checkpoint folder.
+
+    Checks scan each table several times; reading a written table keeps
+    them from recomputing the crash dedup and the person numbering.
+    """
+    built = build_model(staging(spark, folder))
+    try:
+        return jobs.write_table_set(built.tables(), scratch_path(spark, "model"))
+    finally:
+        built.release()
 
 
 # ------------------------------------------------------------------- checks

@@ -71,14 +71,21 @@ def _grouping_id(columns: tuple[str, ...]) -> int:
 
 
 def label_members(staged: DataFrame) -> DataFrame:
-    """Distinct raw values of the three labels and the area tuple, with row counts.
-
-    One scan and one small shuffle for all four dimensions.  NULL is a value
-    like any other here (grouping treats NULLs as equal); ``set_id`` tells
-    the grouping sets apart, since a set's absent columns read as NULL.
+    """Distinct values of the three labels and the area tuple, with row counts.
+
+    One scan and one small shuffle for all four dimensions: a grouping-sets
+    aggregate with partial aggregation in every map task, so only distinct
+    values cross the network however skewed the labels are.  Road types are
+    grouped by their raw spelling (cleaned later, once per spelling);
+    remoteness is cleaned before grouping, as the area key uses the cleaned
+    text.  NULL is a value like any other here; ``set_id`` tells the sets
+    apart, since a set's absent columns read as NULL.
     """
     sets = [[c] for c in LABEL_COLUMNS] + [list(AREA_COLUMNS)]
-    return staged.groupingSets(sets, *_GROUPING_COLUMNS).agg(
+    rows = staged.select(
+        *[clean_remoteness().alias(c) if c == "remoteness" else F.col(c) for c in _GROUPING_COLUMNS]
+    )
+    return rows.groupingSets(sets, *_GROUPING_COLUMNS).agg(
         F.grouping_id().alias("set_id"), F.count(F.lit(1)).alias("n_rows")
     )
 
@@ -89,31 +96,48 @@ def members_of(members: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 @dataclass
 class Dimension:
-    """A numbered dimension and its (small, exactly known) row count."""
+    """A numbered dimension and its (exactly known) row count."""
 
     table: DataFrame
     rows: int
 
 
-def _number_dimension(
-    values: DataFrame, columns: list[str], id_col: str, names: list[str]
+def dimension_sizes(members: DataFrame) -> dict[str, int]:
+    """Member counts of all four dimensions from one small job over the members.
+
+    The result has one row per grouping set, so collecting it is bounded.
+    Road types count distinct *cleaned* spellings, NULL included.
+    """
+    rt_set = _grouping_id(("road_type",))
+    keyed = members.select(
+        "set_id", F.when(F.col("set_id") == rt_set, clean_road_type()).alias("rt")
+    )
+    counted = keyed.groupBy("set_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.count_distinct("rt") + F.max(F.col("rt").isNull().cast("int"))).alias("n_rt"),
+    )
+    by_set = {r["set_id"]: (r["n"], r["n_rt"]) for r in counted.collect()}
+    return {
+        "genders": by_set.get(_grouping_id(("gender",)), (0, 0))[0],
+        "road_users": by_set.get(_grouping_id(("road_user",)), (0, 0))[0],
+        "road_types": by_set.get(rt_set, (0, 0))[1],
+        "areas": by_set.get(_grouping_id(AREA_COLUMNS), (0, 0))[0],
+    }
+
+
+def number_members(
+    values: DataFrame, columns: list[str], id_col: str, names: list[str], rows: int
 ) -> Dimension:
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = values.count()
+    """Number distinct members 1..N by code point, NULLs last, with the id first."""
     numbered = sorted_positions(
         values, [F.col(c).asc_nulls_last() for c in columns], id_col, row_count=rows
     )
     table = numbered.select(
         F.col(id_col).cast("int"), *[F.col(c).alias(n) for c, n in zip(columns, names)]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     return Dimension(table, rows)
 
 
-def label_dimension(values: DataFrame, column: str, id_col: str, name_col: str) -> Dimension:
-    """Distinct values of one label (NULL once), sorted by code point, NULL last, numbered 1..N."""
-    return _number_dimension(values.select(column).distinct(), [column], id_col, [name_col])
-
-
 @dataclass
 class ModelTables:
     genders: Dimension
@@ -136,8 +160,6 @@ class ModelTables:
         }
 
     def release(self) -> None:
-        for d in (self.genders, self.road_users, self.road_types, self.areas):
-            d.table.unpersist()
         self.members.unpersist()
 
 
@@ -150,19 +172,28 @@ AREA_NAMES = [
 
 
 def build_dimensions(staged: DataFrame):
+    """The four dimensions, numbered, from one aggregate over staging.
+
+    The members are cached (they are few) and every dimension is a cheap
+    projection and window over them.  Returns ``(members, genders,
+    road_users, road_types, road_type_ids, areas)``.
+    """
     members = label_members(staged).persist(StorageLevel.MEMORY_AND_DISK)
-    genders = label_dimension(members_of(members, ("gender",)), "gender", "gen_id", "gen_name")
-    road_users = label_dimension(
-        members_of(members, ("road_user",)), "road_user", "rdu_id", "rdu_name"
+    sizes = dimension_sizes(members)
+    genders = number_members(
+        members_of(members, ("gender",)).select("gender"), ["gender"], "gen_id", ["gen_name"],
+        sizes["genders"],
+    )
+    road_users = number_members(
+        members_of(members, ("road_user",)).select("road_user"), ["road_user"], "rdu_id",
+        ["rdu_name"], sizes["road_users"],
     )
     raw_types = members_of(members, ("road_type",)).select(
         "road_type", clean_road_type().alias("clean_road_type")
     )
-    road_types = label_dimension(
-        raw_types.select(F.col("clean_road_type").alias("road_type")),
-        "road_type",
-        "rdt_id",
-        "rdt_name",
+    road_types = number_members(
+        raw_types.select(F.col("clean_road_type").alias("road_type")).distinct(),
+        ["road_type"], "rdt_id", ["rdt_name"], sizes["road_types"],
     )
     # raw spelling -> id; a NULL label keeps a NULL id, as a plain lookup would
     road_type_ids = lookup_id(
@@ -172,12 +203,10 @@ def build_dimensions(staged: DataFrame):
         "rdt_id",
         dim_rows=road_types.rows,
     ).select("road_type", "rdt_id")
-    area_values = (
-        members_of(members, AREA_COLUMNS)
-        .select(*[clean_remoteness().alias(c) if c == "remoteness" else F.col(c) for c in AREA_COLUMNS])
-        .distinct()
+    areas = number_members(
+        members_of(members, AREA_COLUMNS).select(*AREA_COLUMNS), list(AREA_COLUMNS), "are_id",
+        AREA_NAMES, sizes["areas"],
     )
-    areas = _number_dimension(area_values, list(AREA_COLUMNS), "are_id", AREA_NAMES)
     return members, genders, road_users, road_types, road_type_ids, areas
 
 
