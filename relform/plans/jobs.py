@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from relform.crash_model import (
     CRASH_MODEL,
@@ -44,6 +44,8 @@ log = logging.getLogger(__name__)
 
 # How many violations an error message quotes (the full set is returned as a DataFrame).
 _QUOTED = 20
+# Table writes of one set that run at the same time.
+_WRITERS = 6
 
 
 class HeaderError(ValueError):
@@ -111,14 +113,19 @@ def extract_workbooks(spark: SparkSession, files: DataFrame, staging_path: str)
 
 
 def write_table_set(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table to ``folder/<name>``, replacing what was there, and read them back."""
+    """Write each table to ``folder/<name>``, replacing what was there, and read them back.
+
+    The writes are submitted together from a few threads, so the small
+    dimension writes share the cluster with the fact writes instead of
+    queueing behind them.  Any failed write raises.
+    """
     spark = next(iter(tables.values())).sparkSession
-    out = {}
-    for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        write_parquet(df, path)
-        out[name] = read_parquet(spark, path)
-    return out
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=min(len(tables), _WRITERS)) as pool:
+        futures = [pool.submit(write_parquet, df, paths[name]) for name, df in tables.items()]
+        for future in futures:
+            future.result()
+    return {name: read_parquet(spark, paths[name]) for name in tables}
 
 
 def normalize_staging(staged: DataFrame, folder: str) -> DataFrame:
