@@ -8,15 +8,15 @@ The plan reads staging three times, each pass a single parallel job:
 2. a keep-first window picks each crash's first row in source order;
 3. a range-partitioned numbering gives every person a gapless id.
 
-Dimensions are tiny, persisted once and broadcast behind a row-count
-check.  Fact rows never reach the driver.
+Dimension members are checkpointed once; dimensions are broadcast only
+behind a row-count check.  Fact rows never reach the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ from relform.crash_model import (
 )
 from relform.functions import parse_number, replace_text, slice_text, title_case
 from relform.operators.lookups import lookup_id
+from relform.session import checkpoint_dir
 from relform.operators.ordering import first_row_per_key, sequential_ids, sorted_positions
 
 LABEL_COLUMNS = ("gender", "road_user", "road_type")
@@ -138,16 +139,32 @@ def number_members(
     return Dimension(table, rows)
 
 
-@dataclass
 class ModelTables:
-    genders: Dimension
-    road_users: Dimension
-    road_types: Dimension
-    areas: Dimension
-    road_type_ids: DataFrame  # raw road_type -> rdt_id, for label lookups without re-cleaning
-    crashes: DataFrame
-    persons: DataFrame
-    members: DataFrame
+    """The six model tables of one staging input.
+
+    Dimensions are numbered at construction (one small job); the two facts
+    are planned on first use, so a caller that needs only crashes never
+    pays for numbering the persons.
+    """
+
+    def __init__(self, staged: DataFrame):
+        self.staged = staged
+        (
+            self.members,
+            self.genders,
+            self.road_users,
+            self.road_types,
+            self.road_type_ids,
+            self.areas,
+        ) = build_dimensions(staged)
+
+    @cached_property
+    def crashes(self) -> DataFrame:
+        return build_crashes(self.staged, self.areas, self.road_type_ids, self.road_types)
+
+    @cached_property
+    def persons(self) -> DataFrame:
+        return build_persons(self.staged, self.genders, self.road_users)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -160,6 +177,7 @@ class ModelTables:
         }
 
     def release(self) -> None:
+        """Drop cached copies of the members, if any (checkpoint files stay with the session)."""
         self.members.unpersist()
 
 
@@ -174,11 +192,14 @@ AREA_NAMES = [
 def build_dimensions(staged: DataFrame):
     """The four dimensions, numbered, from one aggregate over staging.
 
-    The members are cached (they are few) and every dimension is a cheap
-    projection and window over them.  Returns ``(members, genders,
-    road_users, road_types, road_type_ids, areas)``.
+    The members are few; they are checkpointed to the session's shared
+    checkpoint folder, so every dimension is a cheap projection and window
+    over a written result, staging is scanned once for all four, and a lost
+    executor does not send the work back to staging.  Returns ``(members,
+    genders, road_users, road_types, road_type_ids, areas)``.
     """
-    members = label_members(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(staged.sparkSession)
+    members = label_members(staged).checkpoint(eager=True)
     sizes = dimension_sizes(members)
     genders = number_members(
         members_of(members, ("gender",)).select("gender"), ["gender"], "gen_id", ["gen_name"],
@@ -278,10 +299,5 @@ def build_persons(staged: DataFrame, genders: Dimension, road_users: Dimension)
 
 
 def build_model(staged: DataFrame) -> ModelTables:
-    """Build all six model tables from staged rows (lazily, except the small dimensions)."""
-    members, genders, road_users, road_types, road_type_ids, areas = build_dimensions(staged)
-    crashes = build_crashes(staged, areas, road_type_ids, road_types)
-    persons = build_persons(staged, genders, road_users)
-    return ModelTables(
-        genders, road_users, road_types, areas, road_type_ids, crashes, persons, members
-    )
+    """All six model tables from staged rows; facts are planned lazily, on first use."""
+    return ModelTables(staged)
