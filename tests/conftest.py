@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -31,21 +30,6 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def normalize(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
-    return value
-
-
-def row_key(row):
-    return tuple((v is None, type(v).__name__, str(v)) for v in row)
-
-
-def as_multiset(rows) -> list[tuple]:
-    """Rows as sorted tuples, floats rounded, so two results compare regardless of order."""
-    return sorted((tuple(normalize(v) for v in r) for r in rows), key=row_key)
-
-
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="relform-test-")
