@@ -448,6 +448,6 @@ def verify_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.verify_tables(target(spark, folder)).counts
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The plain-SQL statement of a report, from ``<name>.sql`` beside this module."""
     return (SQL_DIR / f"{name}.sql").read_text()
