@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relform.crash_model import (
     CRASH_MODEL,
@@ -38,7 +39,12 @@ from relform.sources.targets import (
     target_counts,
     truncate_tables,
 )
-from relform.sources.workbooks import files_with_issues, workbook_headers, workbook_rows
+from relform.sources.workbooks import (
+    files_with_issues,
+    workbook_headers,
+    workbook_rows,
+    workbook_rows_and_headers,
+)
 
 log = logging.getLogger(__name__)
 
@@ -88,23 +94,29 @@ class ExtractResult:
 def extract_workbooks(spark: SparkSession, files: DataFrame, staging_path: str) -> ExtractResult:
     """Decode every workbook into staged rows and replace the staging table with them.
 
-    Fails on an unreadable file or a missing or repeated required header.
-    When no workbook has a data row the write is skipped and the previous
-    staging stays as it was.  The rows are decoded once, into a scratch
-    table, and the staging table is then replaced from it.
+    Each file is decoded once, into a scratch table holding both its header
+    cells and its data rows.  A missing or repeated required header (or an
+    unreadable file) fails the job before staging is touched.  When no
+    workbook has a data row the write is skipped and the previous staging
+    stays as it was.  Otherwise the staging table is replaced from the
+    scratch table.
     """
-    problems = header_problems(files)
+    scratch = scratch_path(spark, "extract")
+    write_parquet(workbook_rows_and_headers(files, HEADER_COLUMNS, EXTRACT_TEXT_SCHEMA), scratch)
+    decoded = read_parquet(spark, scratch)
+    headers = decoded.where(F.col("header_position").isNotNull()).select(
+        "src_file", F.col("header_position").alias("position"), "header"
+    )
+    problems = files_with_issues(files.select("path"), headers, REQUIRED_HEADERS)
     if not problems.isEmpty():
         quoted = [tuple(r) for r in problems.orderBy("src_file", "header").limit(_QUOTED).collect()]
         raise HeaderError(f"workbooks with header problems, first {_QUOTED}: {quoted}")
-    scratch = scratch_path(spark, "extract")
-    write_parquet(extracted_rows(files), scratch)
-    decoded = read_parquet(spark, scratch)
-    n = decoded.count()
+    rows = typed_staging(decoded.where(F.col("header_position").isNull()), EXTRACT_SCHEMA, NAN_TEXT_COLUMNS)
+    n = rows.count()
     if n == 0:
         log.warning("no data rows in any workbook; staging at %s left as it was", staging_path)
         return ExtractResult(0, True, staging_path)
-    write_parquet(decoded, staging_path)
+    write_parquet(rows, staging_path)
     log.info("staged %d rows at %s", n, staging_path)
     return ExtractResult(n, False, staging_path)
 

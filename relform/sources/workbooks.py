@@ -304,3 +304,61 @@ def workbook_rows(
         yield from _batches(arrow_schema, rows())
 
     return spread_files(files).mapInArrow(decode, out_schema)
+
+
+def workbook_rows_and_headers(
+    files: DataFrame,
+    known: Mapping[str, str],
+    text_schema: T.StructType,
+) -> DataFrame:
+    """Data rows and header cells of every file's first sheet, from one decoding pass.
+
+    Like :func:`workbook_rows`, plus ``header_position`` and ``header``: a
+    record with a header position is a header cell of row 1 (its text
+    columns are NULL), any other record is a data row.  Writing this once
+    lets a job validate headers and stage rows without reading the file
+    bytes twice.
+    """
+    columns = [f.name for f in text_schema.fields]
+    arrow_schema = pa.schema(
+        [(c, pa.string()) for c in columns]
+        + [("src_file", pa.string()), ("src_row", pa.int32()), ("header_position", pa.int32()), ("header", pa.string())]
+    )
+    out_schema = T.StructType(
+        [T.StructField(c, T.StringType(), True) for c in columns]
+        + [
+            T.StructField("src_file", T.StringType(), False),
+            T.StructField("src_row", T.IntegerType(), False),
+            T.StructField("header_position", T.IntegerType(), True),
+            T.StructField("header", T.StringType(), True),
+        ]
+    )
+    index = {c: i for i, c in enumerate(columns)}
+    known = dict(known)
+    blank = [None] * len(columns)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for path, content in _files(batches):
+                try:
+                    sheet = wc.read_first_sheet(content)
+                except wc.WorkbookError as exc:
+                    raise _decode_error(path, exc) from exc
+                for position in sorted(sheet.headers):
+                    yield (*blank, path, 1, position, sheet.headers[position])
+                slots = {
+                    position: index[name]
+                    for position, header in sheet.headers.items()
+                    if (name := header_to_column(header, known)) in index
+                }
+                for row_number, values in sheet.rows:
+                    out: list = [None] * len(columns)
+                    for position, value in values.items():
+                        slot = slots.get(position)
+                        if slot is not None:
+                            out[slot] = value
+                    yield (*out, path, row_number, None, None)
+
+        yield from _batches(arrow_schema, rows())
+
+    return spread_files(files).mapInArrow(decode, out_schema)
