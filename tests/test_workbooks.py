@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
 
@@ -97,3 +98,16 @@ def test_extract_replaces_staging_and_skips_empty_input(spark, scratch):
     empty = listing(spark, {"landing/e.xlsx": workbook({1: HEADERS})})
     second = jobs.extract_workbooks(spark, empty, staging)
     assert second.skipped and read_parquet(spark, staging).count() == 4
+
+
+def test_landed_folder_through_binary_file_source(spark, scratch):
+    from relform.sources.workbooks import read_landed_files
+
+    for path, content in sample_files().items():
+        target = f"{scratch}/{path}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(content)
+    files = read_landed_files(spark, f"{scratch}/landing")
+    rows = jobs.extracted_rows(files).select("src_row", "crash_id", "speed_limit").collect()
+    assert sorted(tuple(r) for r in rows) == [(2, 7, "80"), (2, 9, " 60"), (3, 7, "Unspecified"), (5, 0, "60.5")]
