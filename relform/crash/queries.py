@@ -405,7 +405,11 @@ def rerun_equivalence(spark: SparkSession, folder: str) -> DataFrame:
     staged = staging(spark, folder)
     first = build_model(staged).tables()
     n = max(2, staged.rdd.getNumPartitions() * 3 + 1)
-    shuffled = staged.repartition(n, F.xxhash64(*staged.columns, F.rand(7)))
+    # a deterministic redistribution (safe to recompute after a lost executor),
+    # in reverse source order inside each partition
+    shuffled = staged.repartition(n, F.xxhash64(*staged.columns)).sortWithinPartitions(
+        F.col("src_file").desc(), F.col("src_row").desc()
+    )
     second = build_model(shuffled).tables()
     frames = []
     for name in TABLE_NAMES:
