@@ -18,7 +18,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relform.crash_model import AREA_COLUMNS, CRASH_MODEL, SOURCE_ORDER, STAGING_SCHEMA, TABLE_NAMES
+from relform.crash_model import (
+    AREA_COLUMNS,
+    CRASH_MODEL,
+    HEADER_COLUMNS,
+    SOURCE_ORDER,
+    STAGING_SCHEMA,
+    TABLE_NAMES,
+)
 from relform.operators import checks
 from relform.operators.lookups import lookup_id
 from relform.operators.ordering import sequential_ids
@@ -215,8 +222,6 @@ def stringify_time_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def rename_source_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each workbook header cell with its position and staging column name."""
-    from relform.crash_model import HEADER_COLUMNS
-
     return header_columns(workbook_headers(landed_files(spark, folder)), HEADER_COLUMNS)
 
 

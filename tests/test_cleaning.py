@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from relform.functions import parse_number, replace_text, round_half_away, slice_text, title_case
 
