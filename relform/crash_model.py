@@ -62,6 +62,9 @@ HEADER_COLUMNS = {
 }
 REQUIRED_HEADERS = tuple(HEADER_COLUMNS)
 
+# Headers whose numeric cells hold a fraction of a day, printed as HH:MM:SS.
+TIME_HEADERS = ("Time",)
+
 # Optional workbook columns kept in staging when present (NULL otherwise).
 EXTRA_COLUMNS = ("comments",)
 

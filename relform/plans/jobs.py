@@ -24,6 +24,7 @@ from relform.crash_model import (
     HEADER_COLUMNS,
     NAN_TEXT_COLUMNS,
     REQUIRED_HEADERS,
+    TIME_HEADERS,
 )
 from relform.model import Model
 from relform.operators.checks import gate_violations, narrow_to_target
@@ -75,7 +76,7 @@ def extracted_rows(files: DataFrame) -> DataFrame:
     Missing speed-limit and time cells become the text ``nan``; integer
     columns parse from their cell text.  Lazy: nothing runs until an action.
     """
-    text = workbook_rows(files, HEADER_COLUMNS, EXTRACT_TEXT_SCHEMA)
+    text = workbook_rows(files, HEADER_COLUMNS, EXTRACT_TEXT_SCHEMA, TIME_HEADERS)
     return typed_staging(text, EXTRACT_SCHEMA, NAN_TEXT_COLUMNS)
 
 
@@ -102,7 +103,7 @@ def extract_workbooks(spark: SparkSession, files: DataFrame, staging_path: str)
     scratch table.
     """
     scratch = scratch_path(spark, "extract")
-    write_parquet(workbook_rows_and_headers(files, HEADER_COLUMNS, EXTRACT_TEXT_SCHEMA), scratch)
+    write_parquet(workbook_rows_and_headers(files, HEADER_COLUMNS, EXTRACT_TEXT_SCHEMA, TIME_HEADERS), scratch)
     decoded = read_parquet(spark, scratch)
     headers = decoded.where(F.col("header_position").isNotNull()).select(
         "src_file", F.col("header_position").alias("position"), "header"

@@ -179,9 +179,13 @@ def _shared_strings(pkg: zipfile.ZipFile, path: str | None) -> list[str]:
 
 
 def _cell_text(
-    cell: ET.Element, shared: list[str], kinds: list[str | None]
+    cell: ET.Element, shared: list[str], kinds: list[str | None], as_time: bool = False
 ) -> tuple[str | None, bool]:
-    """(rendered text or None, whether the cell held anything at all)."""
+    """(rendered text or None, whether the cell held anything at all).
+
+    With ``as_time`` a plain number (no date or time style) is read as a
+    fraction of a day, as in a time-of-day column.
+    """
     cell_type = cell.get("t", "n")
     if cell_type == "inlineStr":
         node = cell.find(f"{_MAIN}is")
@@ -206,7 +210,7 @@ def _cell_text(
             raise WorkbookError(f"bad numeric cell {raw!r}") from exc
         style = int(cell.get("s", "0"))
         kind = kinds[style] if style < len(kinds) else None
-        if kind == "time":
+        if kind == "time" or (as_time and kind is None and math.isfinite(number)):
             return render_time_of_day(number % 1.0), True
         if kind in ("date", "datetime"):
             return _render_serial_date(number, kind == "datetime"), True
@@ -224,15 +228,20 @@ def _open(content: bytes) -> zipfile.ZipFile:
 
 
 def iter_first_sheet(
-    content: bytes, header_only: bool = False
+    content: bytes, header_only: bool = False, time_headers: frozenset[str] = frozenset()
 ) -> Iterator[tuple[int, dict[int, str | None], bool]]:
-    """Yield (row number, position -> text or None, row holds a cell) for the first sheet."""
+    """Yield (row number, position -> text or None, row holds a cell) for the first sheet.
+
+    Numbers in a column whose row-1 header is in ``time_headers`` print as
+    a time of day even without a time style.
+    """
     pkg = _open(content)
     try:
         sheet_path, shared_path, styles_path = _package_parts(pkg)
         shared = _shared_strings(pkg, shared_path)
         kinds = _style_kinds(pkg, styles_path)
         next_row = 1
+        time_positions: set[int] = set()
         with pkg.open(sheet_path) as stream:
             for _, elem in ET.iterparse(stream, events=("end",)):
                 if elem.tag != f"{_MAIN}row":
@@ -252,10 +261,12 @@ def iter_first_sheet(
                     else:
                         position = next_col
                     next_col = position + 1
-                    text, held = _cell_text(cell, shared, kinds)
+                    text, held = _cell_text(cell, shared, kinds, position in time_positions)
                     any_cell = any_cell or held
                     values[position] = text
                 elem.clear()
+                if row_number == 1 and time_headers:
+                    time_positions = {p for p, v in values.items() if v in time_headers}
                 yield row_number, values, any_cell
                 if header_only and row_number >= 1:
                     return
@@ -265,11 +276,11 @@ def iter_first_sheet(
         pkg.close()
 
 
-def read_first_sheet(content: bytes) -> Sheet:
+def read_first_sheet(content: bytes, time_headers: frozenset[str] = frozenset()) -> Sheet:
     """Headers of row 1 and every later row that holds at least one cell."""
     headers: dict[int, str] = {}
     rows: list[tuple[int, dict[int, str | None]]] = []
-    for row_number, values, any_cell in iter_first_sheet(content):
+    for row_number, values, any_cell in iter_first_sheet(content, time_headers=time_headers):
         if row_number == 1:
             headers = {p: v for p, v in values.items() if v is not None}
         elif any_cell:

@@ -263,12 +263,14 @@ def workbook_rows(
     files: DataFrame,
     known: Mapping[str, str],
     text_schema: T.StructType,
+    time_headers: Sequence[str] = (),
 ) -> DataFrame:
     """One row per data row of each file's first sheet, as text columns.
 
     ``text_schema`` lists the wanted staging columns (all strings); each
     header maps to a column by :func:`header_to_column`, and a column with
     no header in a file is NULL.  src_file and src_row are appended.
+    Numbers under a header in ``time_headers`` print as a time of day.
     """
     columns = [f.name for f in text_schema.fields]
     arrow_schema = pa.schema(
@@ -280,12 +282,13 @@ def workbook_rows(
     )
     index = {c: i for i, c in enumerate(columns)}
     known = dict(known)
+    times = frozenset(time_headers)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for path, content in _files(batches):
                 try:
-                    sheet = wc.read_first_sheet(content)
+                    sheet = wc.read_first_sheet(content, times)
                 except wc.WorkbookError as exc:
                     raise _decode_error(path, exc) from exc
                 slots = {
@@ -310,6 +313,7 @@ def workbook_rows_and_headers(
     files: DataFrame,
     known: Mapping[str, str],
     text_schema: T.StructType,
+    time_headers: Sequence[str] = (),
 ) -> DataFrame:
     """Data rows and header cells of every file's first sheet, from one decoding pass.
 
@@ -335,13 +339,14 @@ def workbook_rows_and_headers(
     )
     index = {c: i for i, c in enumerate(columns)}
     known = dict(known)
+    times = frozenset(time_headers)
     blank = [None] * len(columns)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for path, content in _files(batches):
                 try:
-                    sheet = wc.read_first_sheet(content)
+                    sheet = wc.read_first_sheet(content, times)
                 except wc.WorkbookError as exc:
                     raise _decode_error(path, exc) from exc
                 for position in sorted(sheet.headers):

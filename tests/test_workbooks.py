@@ -111,3 +111,13 @@ def test_landed_folder_through_binary_file_source(spark, scratch):
     files = read_landed_files(spark, f"{scratch}/landing")
     rows = jobs.extracted_rows(files).select("src_row", "crash_id", "speed_limit").collect()
     assert sorted(tuple(r) for r in rows) == [(2, 7, "80"), (2, 9, " 60"), (3, 7, "Unspecified"), (5, 0, "60.5")]
+
+
+def test_plain_number_in_time_column_is_a_day_fraction(spark):
+    files = listing(spark, {"landing/t.xlsx": workbook({
+        1: HEADERS,
+        2: casualty_row(**{"Crash ID": 1, "Time": 0.5, "Speed Limit": 0.5}),
+        3: casualty_row(**{"Crash ID": 2, "Time": "7:05 pm"}),
+    })})
+    got = sorted(tuple(r) for r in jobs.extracted_rows(files).select("src_row", "time_text", "speed_limit").collect())
+    assert got == [(2, "12:00:00", "0.5"), (3, "7:05 pm", "nan")]
