@@ -106,16 +106,16 @@ def build_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def built_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six model tables built from staging, written once under the checkpoint folder.
+    """The six model tables built from staging, with lineage cut for repeated scans.
 
-    Checks scan each table several times; reading a written table keeps
-    them from recomputing the crash dedup and the person numbering.
+    Checks scan each table several times.  Dimensions read the checkpointed
+    members and persons read their checkpointed numbering, so only the
+    crash dedup is checkpointed here; no check recomputes a fact from
+    staging.
     """
-    built = build_model(staging(spark, folder))
-    try:
-        return jobs.write_table_set(built.tables(), scratch_path(spark, "model"))
-    finally:
-        built.release()
+    built = build_model(staging(spark, folder)).tables()
+    built["crashes"] = built["crashes"].checkpoint(eager=True)
+    return built
 
 
 # ------------------------------------------------------------------- checks
