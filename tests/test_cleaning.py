@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from relform.functions import parse_number, replace_text, round_half_away, slice_text, title_case
@@ -71,3 +74,24 @@ def test_slice_text(spark, raw, expected):
 def test_round_half_away(spark, raw, expected):
     got = one_column(spark, [raw], "double").select(round_half_away("x").alias("y")).first()["y"]
     assert got == expected
+
+
+def test_title_case_matches_python_title_on_random_text(spark):
+    rng = random.Random(11)
+    alphabet = "abzABZ -'3/éÉ_."
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    got = one_column(spark, values).select("x", title_case("x").alias("y")).collect()
+    assert all(r["y"] == r["x"].title() for r in got)
+
+
+def test_parse_number_matches_a_python_parse_on_random_text(spark):
+    rng = random.Random(5)
+    alphabet = "0123456789..+-eE x\t"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(500)]
+    pattern = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
+
+    def expected(text):
+        return float(text.strip()) if pattern.fullmatch(text) else None
+
+    got = one_column(spark, values).select("x", parse_number("x").alias("y")).collect()
+    assert all(r["y"] == expected(r["x"]) for r in got)
