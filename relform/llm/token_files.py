@@ -82,11 +82,10 @@ class WordEncoder:
             raise ValueError("This vocabulary does not encode words one by one")
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
-        if not word:
-            return b""
         stem = word.rstrip(".,")
         # A stop after a letter is a piece of its own, unless the letter unfolds to end in a mark.
         if stem != word and normalize("NFC", stem[-1:].lower())[-1:].isalpha():
