@@ -46,7 +46,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Encode every text, and say whether its ids decode to the same text."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
     encoded = byte_bpe.encode(docs, ranks)
-    same = byte_bpe.decode(F.col("tokens"), ranks, encoded) == F.coalesce("text", F.lit("")).cast("binary")
+    same = byte_bpe.decode(F.col("tokens.ids"), F.col("tokens.offsets"), ranks, encoded) == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", F.col("tokens.ids").alias("ids"), same.alias("exact"))
 
 

@@ -218,15 +218,13 @@ def encode(df: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     return df.withColumn("tokens", tokens(F.col(text)))
 
 
-def decode(tokens: Column, ranks: str, df: DataFrame) -> Column:
-    """The bytes (binary) that a ``tokens`` column of ``encode`` stands for."""
+def decode(ids: Column, offsets: Column, ranks: str, df: DataFrame) -> Column:
+    """The bytes (binary) that the ids and offsets of an encoded text stand for."""
     shared = df.sparkSession.sparkContext.broadcast(Path(ranks).read_bytes())
 
     @F.arrow_udf("binary")
-    def data(column: pa.Array) -> pa.Array:
-        ids, offsets = column.field("ids"), column.field("offsets")
+    def data(ids: pa.Array, offsets: pa.Array) -> pa.Array:
         begins = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
-        flat = [np.asarray(x.flatten(), np.int32) for x in (ids, offsets)]
-        return _codec(shared.value).decode(*flat, begins)
+        return _codec(shared.value).decode(*(np.asarray(x.flatten(), np.int32) for x in (ids, offsets)), begins)
 
-    return data(tokens)
+    return data(ids, offsets)
