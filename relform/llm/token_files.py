@@ -30,6 +30,8 @@ from relform.llm.pair_merging import PieceCache
 
 #: Records in a file at most; files are read whole, so this bounds a reader's memory.
 RECORDS_PER_FILE = 20_000
+#: Words whose ids a worker remembers.
+WORDS = 700_000
 _HEAD = struct.Struct("<QI")
 _KEY = struct.Struct("<Bq")
 _NULL_KEY = 0x80
@@ -71,12 +73,15 @@ def read_frame(content: memoryview, offset: int) -> tuple[int | None, np.ndarray
     return None if flags & _NULL_KEY else key, ids, first + length + 5
 
 
-class WordEncoder:
-    """Ids of texts under a vocabulary that drops white space, each distinct word encoded once."""
+class WordEncoder(PieceCache):
+    """Ids, as bytes, of words under a vocabulary that drops white space.
+
+    Words are kept without stops and, where case does not matter, in lower case.
+    """
 
     def __init__(self, raw: bytes):
+        super().__init__(self._ids, WORDS)
         self._tokenizer = Tokenizer.from_str(raw.decode())
-        self._words = PieceCache(self._word)
         self._folds_case = self._ids("A") == self._ids("a")
         if self._ids("a b.") != self._ids("a") + self._ids("b") + self._ids("."):
             raise ValueError("This vocabulary does not encode words one by one")
@@ -85,18 +90,17 @@ class WordEncoder:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _word(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,")
         # A stop after a letter is a piece of its own, unless the letter unfolds to end in a mark.
         if stem != word and normalize("NFC", stem[-1:].lower())[-1:].isalpha():
-            return self._words[stem] + self._words[word[len(stem) :]]
-        if word.isascii() and word.isalpha() and not word.islower() and self._folds_case:
-            return self._words[word.lower()]
-        return self._ids(word)
+            return self[stem] + self[word[len(stem) :]]
+        if self._folds_case and word.isascii() and word.isalpha() and not word.islower():
+            return self[word.lower()]
+        return super().__missing__(word)
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
 
 @lru_cache(maxsize=2)
@@ -153,7 +157,8 @@ def scan_records(spark: SparkSession, folder: str) -> DataFrame:
                     rows.append((name, offset, after - offset, key, len(ids), start, ids.tobytes()))
                     offset, start = after, start + len(ids)
                     if len(rows) == 2000 or offset >= len(data):
-                        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+                        columns = zip(schema.types, zip(*rows, strict=True), strict=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for kind, c in columns], schema=schema)
                         rows = []
 
     long = pa.int64()
