@@ -34,6 +34,8 @@ BATCH = 32
 MISS = 1e-6
 #: Rounds in which a bucket compares its members with one of them.
 STAR_ROUNDS = 4
+#: Members of a bucket that are compared in one group at most, about; two such blocks meet at a time.
+BLOCK = 2048
 
 _SIZE = BANDS * ROWS
 _FACTORS = np.random.default_rng(1).integers(1, 1 << 63, _SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -146,23 +148,59 @@ def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
     return members.join(chosen.where("low < high"), "bucket").where("part <> b.part").select(member.alias("a"), "b")
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket's members in different components that their shingles allow.
+def _link_block(rows: pa.Table, percent: int) -> pa.Table:
+    """Links between the parts of one bucket, or of two blocks of it, as (low, high) parts.
+
+    A pair that shares several buckets is compared in that of its first shared band only.
+    """
+    sizes, common, part, block, band = (rows[c].to_numpy() for c in ("n", "common", "part", "block", "band"))
+    values = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, BANDS, ROWS)
+    shingles, starts = rows["shingles"].combine_chunks().flatten().to_numpy(), np.cumsum(sizes) - sizes
+    apart, found = len(np.unique(block)) > 1, set()
+    labels, counts = np.unique(part, return_counts=True)
+    largest = labels[counts.argmax()]  # its members are only met from the other side
+    turn = np.where(part == largest, np.iinfo(np.int64).max, part)
+    for i in np.flatnonzero(part != largest).tolist():
+        able = similar(sizes[i], sizes, np.minimum(common[i], common), percent)
+        others = np.flatnonzero(able & (turn > turn[i]) & ((block != block[i]) if apart else True))
+        matches = np.zeros(len(others), np.int32)
+        for first in range(0, _SIZE, BATCH):
+            batch = slice(first, first + BATCH)
+            matches += (values.reshape(-1, _SIZE)[others, batch] == values[i].ravel()[batch]).sum(axis=1, dtype=np.int32)
+            alive = matches >= least_matches(min(first + BATCH, _SIZE), percent / 100)
+            others, matches = others[alive], matches[alive]
+        others = others[(values[others] == values[i]).all(axis=2).argmax(axis=1) == band[0]]
+        if len(others):
+            own = np.sort(shingles[starts[i] : starts[i] + sizes[i]])
+            theirs = np.concatenate([shingles[starts[j] : starts[j] + sizes[j]] for j in others])
+            held = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            both = np.add.reduceat(held, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            linked = part[others[similar(sizes[i], sizes[others], both, percent)]]
+            found |= {(min(int(part[i]), p), max(int(part[i]), p)) for p in linked.tolist()}
+    return pa.table({"low": pa.array([x for x, _ in found], pa.int64()), "high": pa.array([x for _, x in found], pa.int64())})
+
+
+def _open_links(members: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every link that is left between a bucket's members in different components.
 
     Two sets can only share shingles that more than one document has. Members altered in many
-    places have few of those, which rules out most pairs before they are formed.
+    places have few of those, which settles most of them before any comparison. The others are
+    compared in blocks of about ``BLOCK`` members.
     """
-    bounds = members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    left = members.join(bounds.where("low < high"), "bucket", "left_semi").checkpoint()
-    rest = left.select("id").distinct()
-    holders = sets.join(rest, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    is_open = lambda df: df.join(df.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high").select("bucket", "size"), "bucket")
+    left = is_open(members).drop("size").checkpoint()
+    holders = sets.join(left.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
     alone = holders.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("df")).where("df = 1")
     own = alone.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    known = left.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).checkpoint()
-    possible = known.where(similar(F.col("n"), F.col("common"), F.col("common"), percent))
-    a, b = (possible.select("bucket", F.struct("id", "part", "n", "common").alias(x)) for x in "ab")
-    allowed = similar(F.col("a.n"), F.col("b.n"), F.least("a.common", "b.common"), percent)
-    return a.join(b, "bucket").where((F.col("a.part") < F.col("b.part")) & allowed).select("a", "b")
+    known = left.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+    able = is_open(known.where(similar(F.col("n"), F.col("common"), F.col("common"), percent)).checkpoint())
+
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("x"), F.greatest("block", other).alias("y")))
+    placed = able.withColumn("blocks", blocks).withColumn("block", block).withColumn("at", F.explode(meetings))
+    full = placed.join(signatures, "id").join(sets, "id")
+    return full.groupBy("bucket", "at").applyInArrow(lambda rows: _link_block(rows, percent), "low long, high long").distinct()
 
 
 def _roots(parents: DataFrame) -> DataFrame:
@@ -189,8 +227,8 @@ def _merge(parts: DataFrame, links: DataFrame) -> DataFrame:
     return parts
 
 
-def similar(size_a: Column, size_b: Column, shared: Column, percent: int) -> Column:
-    """Whether two sets reach a similarity, in whole numbers."""
+def similar(size_a, size_b, shared, percent: int):
+    """Whether two sets reach a similarity, in whole numbers; for columns and for arrays."""
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
@@ -209,7 +247,7 @@ def components(docs: DataFrame, key: str, text: str = "text", width: int = 5, pe
     # Members of a class have equal signatures, so the first document's own row serves for all.
     firsts = full.join(classes.select("id"), "id", "left_semi").select("id", "n", "bands", "signature")
 
-    bands = firsts.select("id", "n", F.explode("bands").alias("bucket"))
+    bands = firsts.select("id", "n", F.posexplode("bands").alias("band", "bucket"))
     busy = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     buckets = bands.join(busy, "bucket").checkpoint()
     met = buckets.select("id").distinct()
@@ -219,9 +257,8 @@ def components(docs: DataFrame, key: str, text: str = "text", width: int = 5, pe
     compare = agreement(percent / 100)
     side = lambda df, name, value: df.select(F.col("id").alias(name), F.col(value).alias(f"{name}_{value}"))
     parts = met.select("id", F.col("id").alias("part")).checkpoint()
-    for turn in range(STAR_ROUNDS + 1):
-        members, last = buckets.join(parts, "id"), turn == STAR_ROUNDS
-        pairs = _open_pairs(members, sets, percent) if last else _star_pairs(members, turn)
+    for turn in range(STAR_ROUNDS):
+        pairs = _star_pairs(buckets.join(parts, "id"), turn)
         pairs = pairs.where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")).select(
             F.col("a.id").alias("a"), F.col("b.id").alias("b"),
             F.least("a.part", "b.part").alias("low"), F.greatest("a.part", "b.part").alias("high"),
@@ -229,18 +266,18 @@ def components(docs: DataFrame, key: str, text: str = "text", width: int = 5, pe
         alike = (
             pairs.join(side(signatures, "a", "signature"), "a").join(side(signatures, "b", "signature"), "b")
             .withColumn("matches", compare("a_signature", "b_signature")).where("matches IS NOT NULL")
-            .select("a", "b", "low", "high", "matches")
         )
-        if not last:  # the likeliest link of each component; the others come up again
-            best = F.max_by(F.struct("a", "b", "low"), F.struct("matches", -F.col("a"), -F.col("b")))
-            alike = alike.groupBy("high").agg(best.alias("best")).select("high", "best.*")
+        # The likeliest link of each component; the others come up again.
+        best = F.max_by(F.struct("a", "b", "low"), F.struct("matches", -F.col("a"), -F.col("b")))
+        likely = alike.groupBy("high").agg(best.alias("best")).select("high", "best.*")
         shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
         links = (
-            alike.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+            likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
             .where(similar(F.size("a_shingles"), F.size("b_shingles"), shared, percent))
-            .select("low", "high").distinct().checkpoint()
+            .select("low", "high").distinct()
         )
-        parts = _merge(parts, links)
+        parts = _merge(parts, links.checkpoint())
+    parts = _merge(parts, _open_links(buckets.join(parts, "id"), signatures, sets, percent).checkpoint())
 
     of_class = classes.join(parts, "id", "left").select("set_id", F.coalesce("part", "id").alias("component_id"))
     found = sketches.select("id", "n", "set_id").join(of_class, "set_id", "left")
