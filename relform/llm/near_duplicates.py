@@ -33,7 +33,7 @@ BATCH = 32
 #: Probability of giving up a pair that reaches the threshold.
 MISS = 1e-6
 #: Rounds in which a bucket compares its members with one of them.
-STAR_ROUNDS = 4
+STAR_ROUNDS = 2
 #: Members of a bucket that are compared in one group at most, about; two such blocks meet at a time.
 BLOCK = 2048
 
@@ -153,9 +153,10 @@ def _link_block(rows: pa.Table, percent: int) -> pa.Table:
 
     A pair that shares several buckets is compared in that of its first shared band only.
     """
-    sizes, common, part, block, band = (rows[c].to_numpy() for c in ("n", "common", "part", "block", "band"))
+    sizes, common, part, block = (rows[c].to_numpy() for c in ("n", "common", "part", "block"))
     values = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, BANDS, ROWS)
     shingles, starts = rows["shingles"].combine_chunks().flatten().to_numpy(), np.cumsum(sizes) - sizes
+    band = (values == values[0]).all(axis=(0, 2)).argmax()  # the first that all members share
     apart, found = len(np.unique(block)) > 1, set()
     labels, counts = np.unique(part, return_counts=True)
     largest = labels[counts.argmax()]  # its members are only met from the other side
@@ -169,7 +170,7 @@ def _link_block(rows: pa.Table, percent: int) -> pa.Table:
             matches += (values.reshape(-1, _SIZE)[others, batch] == values[i].ravel()[batch]).sum(axis=1, dtype=np.int32)
             alive = matches >= least_matches(min(first + BATCH, _SIZE), percent / 100)
             others, matches = others[alive], matches[alive]
-        others = others[(values[others] == values[i]).all(axis=2).argmax(axis=1) == band[0]]
+        others = others[(values[others] == values[i]).all(axis=2).argmax(axis=1) == band]
         if len(others):
             own = np.sort(shingles[starts[i] : starts[i] + sizes[i]])
             theirs = np.concatenate([shingles[starts[j] : starts[j] + sizes[j]] for j in others])
@@ -217,10 +218,10 @@ def _roots(parents: DataFrame) -> DataFrame:
 
 
 def _merge(parts: DataFrame, links: DataFrame) -> DataFrame:
-    """Relabel (id, part) so that parts joined by ``links`` (low < high) get their smallest label."""
+    """Relabel (id, n, part) so that parts joined by ``links`` (low < high) get their smallest label."""
     while not links.isEmpty():
         roots = _roots(links.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "part").checkpoint())
-        parts = parts.join(roots, "part", "left").select("id", F.coalesce("root", "part").alias("part")).checkpoint()
+        parts = parts.join(roots, "part", "left").select("id", "n", F.coalesce("root", "part").alias("part")).checkpoint()
         for end in ("low", "high"):
             links = links.join(roots.withColumnRenamed("part", end), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
         links = links.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).where("low < high").distinct().checkpoint()
@@ -247,7 +248,7 @@ def components(docs: DataFrame, key: str, text: str = "text", width: int = 5, pe
     # Members of a class have equal signatures, so the first document's own row serves for all.
     firsts = full.join(classes.select("id"), "id", "left_semi").select("id", "n", "bands", "signature")
 
-    bands = firsts.select("id", "n", F.posexplode("bands").alias("band", "bucket"))
+    bands = firsts.select("id", F.explode("bands").alias("bucket"))
     busy = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     buckets = bands.join(busy, "bucket").checkpoint()
     met = buckets.select("id").distinct()
@@ -256,7 +257,7 @@ def components(docs: DataFrame, key: str, text: str = "text", width: int = 5, pe
 
     compare = agreement(percent / 100)
     side = lambda df, name, value: df.select(F.col("id").alias(name), F.col(value).alias(f"{name}_{value}"))
-    parts = met.select("id", F.col("id").alias("part")).checkpoint()
+    parts = firsts.join(met, "id", "left_semi").select("id", "n", F.col("id").alias("part")).checkpoint()
     for turn in range(STAR_ROUNDS):
         pairs = _star_pairs(buckets.join(parts, "id"), turn)
         pairs = pairs.where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")).select(
