@@ -30,8 +30,7 @@ def word_count(text: Column) -> Column:
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Add each source's ``target`` to a table of ``source`` and ``source_size``, a row per source.
 
-    Sources take the weights in
-    code-point order, NULL last, repeating them. They share ``share`` times all sizes by weight;
+    Sources take the weights in code-point order, NULL last, repeating them. They share ``share`` times all sizes by weight;
     a target stops at ``most`` times its source's size, and the excess is shared again by weight
     among the others. That leaves every uncapped target at one level per unit of weight: the
     highest level that any number of capped sources gives. The windows see a row per source.
@@ -52,10 +51,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come closest below a budget.
+    """How many documents of each length to take so that their words come close below a budget.
 
     Lengths are distinct. Takes the same share of each length first, then long documents until
     about ``EXACT_WORDS`` are left, and fits those by dynamic programming over the counts left.
+    A small budget that this misses by a thousandth is fitted from nothing instead.
     """
     total = int((lengths * counts).sum())
     if budget >= total:
@@ -69,10 +69,19 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
             more = min(left if most is None else min(left, most), max(rest - EXACT_WORDS, 0) // size)
             taken[i] += more
             rest -= more * size
+    taken += _knapsack(lengths, counts - taken, order, rest)
+    if budget <= 4 * EXACT_WORDS and 1000 * (budget - int((taken * lengths).sum())) > budget:
+        return _knapsack(lengths, counts, order, budget)
+    return taken
+
+
+def _knapsack(lengths: np.ndarray, counts: np.ndarray, order: list[int], rest: int) -> np.ndarray:
+    """The choice of at most ``counts`` documents whose words come closest below ``rest``."""
+    taken = np.zeros_like(counts)
     # Bit s of `reach` says that some choice of the items so far has s words.
     reach, full, items = 1, (1 << rest + 1) - 1, []
     for i in order:
-        left, part = min(int(counts[i] - taken[i]), rest // int(lengths[i])), 1
+        left, part = min(int(counts[i]), rest // int(lengths[i])), 1
         while left and not reach >> rest & 1:
             part = min(part, left)
             items.append((i, part, reach))
