@@ -362,9 +362,10 @@ def count_distinct_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("road_type").alias("n_distinct"),
         F.max(F.col("road_type").isNull()).alias("has_null"),
     )
-    return cleaned.select(
+    members = road_types.table.agg(F.count(F.lit(1)).alias("n_members"))
+    return cleaned.join(members).select(  # one row on either side
         "n_distinct",
-        F.lit(road_types.rows).cast("bigint").alias("n_members"),
+        "n_members",
         F.coalesce("has_null", F.lit(False)).alias("has_null"),
     )
 
@@ -382,6 +383,22 @@ def crash_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def area_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes and casualties of the built model per state and remoteness class, unused ones included."""
+    model = build_model(staging(spark, folder))
+    return reports.area_coverage(model.areas.table, model.crashes, model.persons)
+
+
+def delivery_resend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, exact copies and rows sent again, per delivery month."""
+    return reports.resent_rows(staging(spark, folder), SOURCE_ORDER)
+
+
+def crash_split_across_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes whose rows arrive in more than one delivery month, with the first and last."""
+    return reports.split_keys(staging(spark, folder), "crash_id")
+
+
 def unreferenced_members(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension members of the built model that no crash or person references."""
     model = build_model(staging(spark, folder))

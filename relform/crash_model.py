@@ -85,9 +85,6 @@ EXTRACT_TEXT_SCHEMA = T.StructType(
 # than NULL, as the spreadsheet reader renders them.
 NAN_TEXT_COLUMNS = ("speed_limit", "time_text")
 
-# Integer staging columns, parsed from the rendered cell text.
-INTEGER_COLUMNS = {"crash_id": "bigint", "crash_month": "int", "crash_year": "int", "age": "int"}
-
 # The remoteness phrase that arrives untranslated, and its English form.
 NOT_REGISTERED_PT = "não registrado"
 NOT_REGISTERED_EN = "Not Registered"

@@ -26,9 +26,7 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
 
 
 def _target_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, df.rdd.getNumPartitions(), 1)
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def sequential_ids(

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relform.crash_model import (
     CRASH_MODEL,
@@ -24,6 +25,7 @@ from relform.crash_model import (
     HEADER_COLUMNS,
     NAN_TEXT_COLUMNS,
     REQUIRED_HEADERS,
+    SOURCE_ORDER,
     TIME_HEADERS,
 )
 from relform.model import Model
@@ -49,14 +51,21 @@ from relform.sources.workbooks import (
 
 log = logging.getLogger(__name__)
 
-# How many violations an error message quotes (the full set is returned as a DataFrame).
+# How many header problems an error message quotes; the error carries the full set.
 _QUOTED = 20
 # Table writes of one set that run at the same time.
 _WRITERS = 6
 
 
 class HeaderError(ValueError):
-    """Some workbook lacks a required header or carries one twice."""
+    """Some workbook lacks a required header or carries one twice.
+
+    ``problems`` has every such header as (src_file, header, issue).
+    """
+
+    def __init__(self, message: str, problems: DataFrame):
+        super().__init__(message)
+        self.problems = problems
 
 
 class LoadRejected(RuntimeError):
@@ -85,6 +94,19 @@ def header_problems(files: DataFrame) -> DataFrame:
     return files_with_issues(files, workbook_headers(files), REQUIRED_HEADERS)
 
 
+def _extra_names(decoded: DataFrame) -> list[str]:
+    """Columns beyond the declared ones; there are as many as distinct headers."""
+    headers = decoded.where(F.col("header_position").isNotNull())
+    return sorted(r[0] for r in headers.select(F.explode(F.map_keys("extra"))).distinct().collect())
+
+
+def extract_schema(names: list[str]) -> T.StructType:
+    """The staging layout with further text columns before the source position."""
+    extra = [T.StructField(name, T.StringType()) for name in names]
+    declared = EXTRACT_SCHEMA.fields
+    return T.StructType(declared[: -len(SOURCE_ORDER)] + extra + declared[-len(SOURCE_ORDER) :])
+
+
 @dataclass
 class ExtractResult:
     staged_rows: int
@@ -111,8 +133,11 @@ def extract_workbooks(spark: SparkSession, files: DataFrame, staging_path: str)
     problems = files_with_issues(files.select("path"), headers, REQUIRED_HEADERS)
     if not problems.isEmpty():
         quoted = [tuple(r) for r in problems.orderBy("src_file", "header").limit(_QUOTED).collect()]
-        raise HeaderError(f"workbooks with header problems, first {_QUOTED}: {quoted}")
-    rows = typed_staging(decoded.where(F.col("header_position").isNull()), EXTRACT_SCHEMA, NAN_TEXT_COLUMNS)
+        raise HeaderError(f"workbooks with header problems, first {_QUOTED}: {quoted}", problems)
+    names = _extra_names(decoded)
+    cells = decoded.where(F.col("header_position").isNull())
+    cells = cells.withColumns({name: F.element_at("extra", F.lit(name)) for name in names})
+    rows = typed_staging(cells, extract_schema(names), NAN_TEXT_COLUMNS)
     n = rows.count()
     if n == 0:
         log.warning("no data rows in any workbook; staging at %s left as it was", staging_path)
@@ -198,10 +223,12 @@ def full_refresh(
     """
     written = write_table_set(built, scratch_path(spark, "load"))
     violations = gate_violations(written, model)
-    if not violations.isEmpty():
+    # The gate's summary has at most a few rows per column of the model.
+    found = [tuple(r) for r in violations.orderBy("table_name", "column_name", "check").collect()]
+    if found:
+        log.error("load rejected, target unchanged; violations: %s", found)
         if raise_on_reject:
-            quoted = [tuple(r) for r in violations.orderBy("table_name", "column_name", "check").limit(_QUOTED).collect()]
-            raise LoadRejected(f"load rejected, target unchanged; violations: {quoted}", violations)
+            raise LoadRejected(f"load rejected, target unchanged; violations: {found}", violations)
         return LoadResult(False, violations, _existing_counts(spark, database, model))
     create_tables(spark, database, model)
     truncate_tables(spark, database, model)
@@ -268,6 +295,7 @@ def refresh_from_workbooks(
     if result.accepted:
         verification = verify_load(spark, database, model)
         log.info("verified load: %s", [tuple(r) for r in verification.counts.collect()])
+        log.info("first persons: %s", [tuple(r) for r in verification.preview.collect()])
     else:
         log.error("load rejected; target left unchanged")
     return RunResult(status, result.counts, None if result.accepted else result.violations)

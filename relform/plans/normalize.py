@@ -265,7 +265,7 @@ def build_crashes(
         dim_rows=areas.rows,
     )
     with_type = lookup_id(
-        with_area, road_type_ids, {"road_type": "road_type"}, "rdt_id", dim_rows=road_types.rows
+        with_area, road_type_ids, {"road_type": "road_type"}, "rdt_id"  # a row per spelling: no known bound
     )
     return with_type.select(
         F.col("crash_id").cast("bigint").alias("cra_id"),
@@ -279,17 +279,14 @@ def build_crashes(
 
 
 def build_persons(staged: DataFrame, genders: Dimension, road_users: Dimension) -> DataFrame:
-    rows = staged.select("crash_id", "age", "gender", "road_user", *SOURCE_ORDER)
+    # Numbered before the joins: range partitioning reads its input twice.
+    columns = staged.select("crash_id", "age", "gender", "road_user", *SOURCE_ORDER)
+    rows = sequential_ids(columns, list(SOURCE_ORDER), "per_id")
     rows = lookup_id(rows, genders.table, {"gender": "gen_name"}, "gen_id", dim_rows=genders.rows)
     rows = lookup_id(
         rows, road_users.table, {"road_user": "rdu_name"}, "rdu_id", dim_rows=road_users.rows
     )
-    numbered = sequential_ids(
-        rows.select("crash_id", "age", "gen_id", "rdu_id", *SOURCE_ORDER),
-        list(SOURCE_ORDER),
-        "per_id",
-    )
-    return numbered.select(
+    return rows.select(
         "per_id",
         F.col("rdu_id").cast("int").alias("per_rdu_id"),
         F.col("gen_id").cast("int").alias("per_gen_id"),

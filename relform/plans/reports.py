@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relform.operators.ordering import sorted_positions
@@ -154,3 +154,69 @@ def snowflake_join(tables: Mapping[str, DataFrame]) -> DataFrame:
 def preview(joined: DataFrame, order_col: str, n: int = 10) -> DataFrame:
     """The ``n`` rows lowest in ``order_col``: a top-k, planned as TakeOrderedAndProject."""
     return joined.orderBy(order_col).limit(n)
+
+
+def delivery(src_file: Column) -> Column:
+    """The YYYY-MM folder of a source path; empty without one, which sorts first."""
+    return F.regexp_extract(src_file, r"(?:^|/)(\d{4}-\d{2})/", 1)
+
+
+def _named(value: Column) -> Column:
+    return F.when(value != "", value)
+
+
+def area_coverage(areas: DataFrame, crashes: DataFrame, persons: DataFrame) -> DataFrame:
+    """(state, remoteness, n_crashes, n_persons) for every pair that an area has.
+
+    Persons are counted per crash first, so a crash with many casualties is one row in the join.
+    """
+    per_crash = persons.groupBy(F.col("per_cra_id").alias("cra_id")).agg(F.count(F.lit(1)).alias("n"))
+    per_area = (
+        crashes.select("cra_id", F.col("cra_are_id").alias("are_id"))
+        .join(per_crash, "cra_id", "left")
+        .groupBy("are_id")
+        .agg(F.count(F.lit(1)).alias("crashes"), F.sum("n").alias("persons"))
+    )
+    return (
+        areas.join(per_area, "are_id", "left")
+        .groupBy(F.col("are_state").alias("state"), F.col("are_national_remoteness_areas").alias("remoteness"))
+        .agg(
+            F.coalesce(F.sum("crashes"), F.lit(0)).alias("n_crashes"),
+            F.coalesce(F.sum("persons"), F.lit(0)).alias("n_persons"),
+        )
+    )
+
+
+def resent_rows(staged: DataFrame, position: Sequence[str]) -> DataFrame:
+    """(delivery, n_rows, n_copies, n_resent) per delivery month.
+
+    Rows equal in ``position`` (file and row) are copies of one another. A row is re-sent when an
+    earlier delivery has one with the same values. Rows are first counted by value and delivery,
+    so many equal rows are few in the window.
+    """
+    sent = staged.withColumn("delivery", delivery(F.col(position[0])))
+    values = [c for c in staged.columns if c not in position]
+    once = sent.groupBy("delivery", *position).agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in values])
+    equal = once.groupBy("delivery", *values).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_places"))
+    first = F.min("delivery").over(Window.partitionBy(*values))
+    resent = F.when(F.col("delivery") > first, F.col("n_places")).otherwise(0)
+    return (
+        equal.withColumn("resent", resent)
+        .groupBy("delivery")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.col("n_rows") - F.col("n_places")).alias("n_copies"),
+            F.sum("resent").cast("bigint").alias("n_resent"),
+        )
+        .withColumn("delivery", _named(F.col("delivery")))
+    )
+
+
+def split_keys(staged: DataFrame, key: str) -> DataFrame:
+    """(key, first_delivery, last_delivery, n_deliveries) of keys whose rows span several deliveries."""
+    seen = staged.select(key, delivery(F.col("src_file")).alias("delivery")).distinct()
+    spans = seen.groupBy(key).agg(
+        _named(F.min("delivery")).alias("first_delivery"), F.max("delivery").alias("last_delivery"),
+        F.count(F.lit(1)).alias("n_deliveries"),
+    )
+    return spans.where("n_deliveries > 1")

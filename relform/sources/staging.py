@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +43,10 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet table; a missing location raises :class:`MissingTableError`."""
+    """Read a Parquet table; a missing location raises :class:`MissingTableError`.
+
+    Columns that ``schema`` declares come first, cast to its types; any others follow as they are.
+    """
     try:
         df = spark.read.parquet(path)
         df.schema  # resolve now so a missing path fails here
@@ -54,7 +55,8 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
             raise MissingTableError(path) from exc
         raise
     if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        others = [c for c in df.columns if c not in schema.names]
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *others)
     return df
 
 
@@ -78,8 +80,3 @@ def scan_staging(
 ) -> DataFrame:
     """All staged rows plus ``src_ord``, an explicit source-order column."""
     return with_source_order(read_parquet(spark, path, schema), order)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select and rename columns in the order of ``mapping`` (old -> new)."""
-    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])

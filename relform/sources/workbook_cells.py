@@ -171,28 +171,43 @@ def _package_parts(pkg: zipfile.ZipFile) -> tuple[str, str | None, str | None]:
     return sheet_path, shared, styles
 
 
+_MISSING = frozenset(MISSING_TOKENS)
+# A header is kept as written, even if it reads like a missing value.
+_HEADER_MISSING = frozenset({""})
+
+
 def _shared_strings(pkg: zipfile.ZipFile, path: str | None) -> list[str]:
     if not path or path not in pkg.namelist():
         return []
     root = ET.fromstring(pkg.read(path))
-    return ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in root.findall(f"{_MAIN}si")]
+    return [_plain_text(si) for si in root.findall(f"{_MAIN}si")]
+
+
+def _plain_text(item: ET.Element) -> str:
+    """The text of a string item: its own and that of its runs, without phonetic guides."""
+    return "".join(t.text or "" for t in [*item.findall(f"{_MAIN}t"), *item.findall(f"{_MAIN}r/{_MAIN}t")])
 
 
 def _cell_text(
-    cell: ET.Element, shared: list[str], kinds: list[str | None], as_time: bool = False
+    cell: ET.Element,
+    shared: list[str],
+    kinds: list[str | None],
+    as_time: bool = False,
+    missing: frozenset[str] = _MISSING,
 ) -> tuple[str | None, bool]:
     """(rendered text or None, whether the cell held anything at all).
 
     With ``as_time`` a plain number (no date or time style) is read as a
-    fraction of a day, as in a time-of-day column.
+    fraction of a day, as in a time-of-day column.  Text in ``missing`` reads
+    as no text.
     """
     cell_type = cell.get("t", "n")
     if cell_type == "inlineStr":
         node = cell.find(f"{_MAIN}is")
         if node is None:
             return None, False
-        text = "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
-        return (None if text in MISSING_TOKENS else text), True
+        text = _plain_text(node)
+        return (None if text in missing else text), True
     v = cell.find(f"{_MAIN}v")
     if v is None or v.text is None:
         return None, False
@@ -217,7 +232,7 @@ def _cell_text(
         if math.isnan(number):
             return None, True
         return render_number(number), True
-    return (None if text in MISSING_TOKENS else text), True
+    return (None if text in missing else text), True
 
 
 def _open(content: bytes) -> zipfile.ZipFile:
@@ -261,7 +276,9 @@ def iter_first_sheet(
                     else:
                         position = next_col
                     next_col = position + 1
-                    text, held = _cell_text(cell, shared, kinds, position in time_positions)
+                    text, held = _cell_text(
+                        cell, shared, kinds, position in time_positions, _HEADER_MISSING if row_number == 1 else _MISSING
+                    )
                     any_cell = any_cell or held
                     values[position] = text
                 elem.clear()

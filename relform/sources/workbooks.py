@@ -309,6 +309,12 @@ def workbook_rows(
     return spread_files(files).mapInArrow(decode, out_schema)
 
 
+def extra_column(header: str, position: int, known: Mapping[str, str], taken: Mapping[str, int]) -> str:
+    """Column name of an undeclared header; never that of a source column, never empty."""
+    name = header_to_column(header, known) or f"column_{position}"
+    return f"{name}_text" if name in ("src_file", "src_row") or name in taken else name
+
+
 def workbook_rows_and_headers(
     files: DataFrame,
     known: Mapping[str, str],
@@ -319,18 +325,22 @@ def workbook_rows_and_headers(
 
     Like :func:`workbook_rows`, plus ``header_position`` and ``header``: a
     record with a header position is a header cell of row 1 (its text
-    columns are NULL), any other record is a data row.  Writing this once
+    columns are NULL), any other record is a data row.  Cells under headers
+    outside ``text_schema`` are kept in the map ``extra``, by column name; of
+    several such columns with one name the last value counts.  Writing this once
     lets a job validate headers and stage rows without reading the file
     bytes twice.
     """
     columns = [f.name for f in text_schema.fields]
     arrow_schema = pa.schema(
         [(c, pa.string()) for c in columns]
+        + [("extra", pa.map_(pa.string(), pa.string()))]
         + [("src_file", pa.string()), ("src_row", pa.int32()), ("header_position", pa.int32()), ("header", pa.string())]
     )
     out_schema = T.StructType(
         [T.StructField(c, T.StringType(), True) for c in columns]
         + [
+            T.StructField("extra", T.MapType(T.StringType(), T.StringType()), True),
             T.StructField("src_file", T.StringType(), False),
             T.StructField("src_row", T.IntegerType(), False),
             T.StructField("header_position", T.IntegerType(), True),
@@ -350,19 +360,23 @@ def workbook_rows_and_headers(
                 except wc.WorkbookError as exc:
                     raise _decode_error(path, exc) from exc
                 for position in sorted(sheet.headers):
-                    yield (*blank, path, 1, position, sheet.headers[position])
+                    name = header_to_column(sheet.headers[position], known)
+                    extra = None if name in index else {extra_column(sheet.headers[position], position, known, index): None}
+                    yield (*blank, extra and list(extra.items()), path, 1, position, sheet.headers[position])
                 slots = {
                     position: index[name]
                     for position, header in sheet.headers.items()
                     if (name := header_to_column(header, known)) in index
                 }
+                names = {p: extra_column(h, p, known, index) for p, h in sheet.headers.items() if p not in slots}
                 for row_number, values in sheet.rows:
                     out: list = [None] * len(columns)
                     for position, value in values.items():
                         slot = slots.get(position)
                         if slot is not None:
                             out[slot] = value
-                    yield (*out, path, row_number, None, None)
+                    extra = {names[p]: v for p, v in values.items() if p in names and v is not None}
+                    yield (*out, list(extra.items()), path, row_number, None, None)
 
         yield from _batches(arrow_schema, rows())
 

@@ -6,26 +6,27 @@ import pytest
 
 from relform.crash_model import STAGING_SCHEMA
 from relform.plans.normalize import build_model, clean_staging
-from relform.plans.reports import snowflake_join
+from relform.plans.reports import area_coverage, resent_rows, snowflake_join, split_keys
 
 
 def fixture_rows():
     # made-up casualty rows for the test
-    base = dict(crash_type="Single", heavy_vehicle="No")
+    tas = dict(state="TAS", remoteness="Outer Regional", crash_year=2014)
+    first = dict(tas, crash_id=70, sa4_name="West and North West", lga_name="Burnie (C)", crash_month=8,
+                 dayweek="Saturday", time_text="17:05:30")
     rows = [
-        dict(crash_id=1, gender="Male", age=25, road_user="Driver", road_type="ARTERIAL ROAD", speed_limit="80",
-             state="NSW", remoteness="Major Cities", sa4_name="Sydney", lga_name="Parramatta",
-             crash_year=2020, crash_month=3, dayweek="Monday", time_text="14:30:00"),
-        dict(crash_id=1, gender="Female", age=30, road_user="Passenger", road_type="arterial road",
-             speed_limit="Unspecified", state="NSW", remoteness="Major Cities", sa4_name="Sydney",
-             lga_name="Parramatta", crash_year=2020, crash_month=3, dayweek="Monday", time_text="14:30:00"),
-        dict(crash_id=2, gender="Male", age=45, road_user="Driver", road_type="Local Road", speed_limit="60",
-             state="VIC", remoteness="não registrado", sa4_name="Melbourne", lga_name="Yarra",
-             crash_year=2021, crash_month=7, dayweek="Friday", time_text="08:15:00"),
-        dict(crash_id=3, gender="Female", age=22, road_user="Pedestrian", road_type="local road", speed_limit="<40",
-             state="QLD", remoteness="Inner Regional", sa4_name="Brisbane", lga_name="Logan",
-             crash_year=2019, crash_month=11, dayweek="Sunday", time_text="23:45:00"),
+        dict(first, gender="Female", age=51, road_user="Motorcycle Rider", road_type="NATIONAL OR STATE HIGHWAY",
+             speed_limit="100.0"),
+        dict(first, gender="Unspecified", age=9, road_user="Passenger", road_type="sub-arterial road",
+             speed_limit="-9"),
+        dict(crash_id=12, gender="Male", age=77, road_user="Pedestrian", road_type="Sub-arterial Road",
+             speed_limit="nan", state="WST", remoteness="não registrado", sa4_name="Bunbury", lga_name="Harvey (S)",
+             crash_year=1999, crash_month=1, dayweek="Tuesday", time_text="nan"),
+        dict(tas, crash_id=95, gender="Male", age=18, road_user="Passenger", road_type="sub-arterial road",
+             speed_limit=" 50", sa4_name="Hobart", lga_name="Clarence (C)", crash_month=12, dayweek="Wednesday",
+             time_text="06:40:00"),
     ]
+    base = dict(crash_type="Multiple", heavy_vehicle="-9")
     out = []
     for i, r in enumerate(rows):
         r = {**base, **r, "src_file": "inbox/2020-01/a.xlsx", "src_row": i + 2}
@@ -47,30 +48,30 @@ def test_cleaned(spark):
     staged = spark.createDataFrame(fixture_rows(), STAGING_SCHEMA)
     got = clean_staging(staged).select("speed_limit", "road_type", "remoteness", "time_text").orderBy("src_row")
     assert rows(got) == [
-        (80.0, "Arterial Road", "Major Cities", "14:30"),
-        (None, "Arterial Road", "Major Cities", "14:30"),
-        (60.0, "Local Road", "Not Registered", "08:15"),
-        (None, "Local Road", "Inner Regional", "23:45"),
+        (100.0, "National Or State Highway", "Outer Regional", "17:05"),
+        (-9.0, "Sub-Arterial Road", "Outer Regional", "17:05"),
+        (None, "Sub-Arterial Road", "Not Registered", "nan"),
+        (50.0, "Sub-Arterial Road", "Outer Regional", "06:40"),
     ]
 
 
 def test_dimensions(model):
-    assert rows(model.genders.table.orderBy("gen_id")) == [(1, "Female"), (2, "Male")]
-    assert rows(model.road_users.table.orderBy("rdu_id")) == [(1, "Driver"), (2, "Passenger"), (3, "Pedestrian")]
-    assert rows(model.road_types.table.orderBy("rdt_id")) == [(1, "Arterial Road"), (2, "Local Road")]
+    assert rows(model.genders.table.orderBy("gen_id")) == [(1, "Female"), (2, "Male"), (3, "Unspecified")]
+    assert rows(model.road_users.table.orderBy("rdu_id")) == [(1, "Motorcycle Rider"), (2, "Passenger"), (3, "Pedestrian")]
+    assert rows(model.road_types.table.orderBy("rdt_id")) == [(1, "National Or State Highway"), (2, "Sub-Arterial Road")]
     assert rows(model.areas.table.orderBy("are_id")) == [
-        (1, "NSW", "Major Cities", "Sydney", "Parramatta"),
-        (2, "QLD", "Inner Regional", "Brisbane", "Logan"),
-        (3, "VIC", "Not Registered", "Melbourne", "Yarra"),
+        (1, "TAS", "Outer Regional", "Hobart", "Clarence (C)"),
+        (2, "TAS", "Outer Regional", "West and North West", "Burnie (C)"),
+        (3, "WST", "Not Registered", "Bunbury", "Harvey (S)"),
     ]
     assert model.genders.table.columns == ["gen_id", "gen_name"]
 
 
 def test_crashes_keep_first_row(model):
     assert rows(model.crashes.orderBy("cra_id")) == [
-        (1, 1, 1, 2020, 3, 80.0, "Monday"),
-        (2, 3, 2, 2021, 7, 60.0, "Friday"),
-        (3, 2, 2, 2019, 11, None, "Sunday"),
+        (12, 3, 2, 1999, 1, None, "Tuesday"),
+        (70, 2, 1, 2014, 8, 100.0, "Saturday"),
+        (95, 1, 2, 2014, 12, 50.0, "Wednesday"),
     ]
     assert model.crashes.columns == [
         "cra_id", "cra_are_id", "cra_rdt_id", "cra_year", "cra_month", "cra_speed_limit", "cra_dayweek"
@@ -79,15 +80,29 @@ def test_crashes_keep_first_row(model):
 
 def test_persons(model):
     assert rows(model.persons.orderBy("per_id")) == [
-        (1, 1, 2, 1, 25), (2, 2, 1, 1, 30), (3, 1, 2, 2, 45), (4, 3, 1, 3, 22)
+        (1, 1, 1, 70, 51), (2, 2, 3, 70, 9), (3, 3, 2, 12, 77), (4, 2, 2, 95, 18)
     ]
 
 
 def test_snowflake_join(model):
     got = rows(snowflake_join(model.tables()).orderBy("per_id"))
     assert got == [
-        (1, "Male", "Driver", 2020, 3, "Arterial Road", "NSW"),
-        (2, "Female", "Passenger", 2020, 3, "Arterial Road", "NSW"),
-        (3, "Male", "Driver", 2021, 7, "Local Road", "VIC"),
-        (4, "Female", "Pedestrian", 2019, 11, "Local Road", "QLD"),
+        (1, "Female", "Motorcycle Rider", 2014, 8, "National Or State Highway", "TAS"),
+        (2, "Unspecified", "Passenger", 2014, 8, "National Or State Highway", "TAS"),
+        (3, "Male", "Pedestrian", 1999, 1, "Sub-Arterial Road", "WST"),
+        (4, "Male", "Passenger", 2014, 12, "Sub-Arterial Road", "TAS"),
     ]
+
+
+def test_area_coverage(model):
+    got = area_coverage(model.areas.table, model.crashes, model.persons)
+    assert sorted(rows(got)) == [("TAS", "Outer Regional", 2, 3), ("WST", "Not Registered", 1, 1)]
+
+
+def test_deliveries(spark):
+    # made-up rows: the second delivery sends the first one's row again, and one row is there twice
+    sent = [(1, "a", "inbox/2020-01/x.xlsx", 2), (1, "a", "inbox/2020-02/y.xlsx", 2), (2, "b", "inbox/2020-02/y.xlsx", 3),
+            (2, "b", "inbox/2020-02/y.xlsx", 3), (3, "c", "x.xlsx", 2)]
+    staged = spark.createDataFrame(sent, "crash_id long, state string, src_file string, src_row int")
+    assert set(rows(resent_rows(staged, ["src_file", "src_row"]))) == {(None, 1, 0, 0), ("2020-01", 1, 0, 0), ("2020-02", 3, 1, 1)}
+    assert rows(split_keys(staged, "crash_id")) == [(1, "2020-01", "2020-02", 2)]

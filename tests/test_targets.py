@@ -41,7 +41,7 @@ def test_create_is_idempotent_and_typed(spark, database):
 def test_full_refresh_loads_and_reruns_to_the_same_target(spark, database):
     first = jobs.full_refresh(spark, golden_model(spark), database, CRASH_MODEL)
     assert first.accepted
-    expected = {"genders": 2, "road_users": 3, "road_types": 2, "areas": 3, "crashes": 3, "persons": 4}
+    expected = {"genders": 3, "road_users": 3, "road_types": 2, "areas": 3, "crashes": 3, "persons": 4}
     assert counts(spark, database) == expected
     snapshot = sorted(map(tuple, spark.table(targets.qualified(database, "persons")).collect()))
     jobs.full_refresh(spark, golden_model(spark), database, CRASH_MODEL)
@@ -74,7 +74,7 @@ def test_truncate_and_append_by_name(spark, database):
 
     targets.append_in_order(spark, {n: narrow_to_target(df, n, CRASH_MODEL) for n, df in reordered.items()}, database, CRASH_MODEL)
     genders = sorted(map(tuple, spark.table(targets.qualified(database, "genders")).collect()))
-    assert genders == [(1, "Female"), (2, "Male")]
+    assert genders == [(1, "Female"), (2, "Male"), (3, "Unspecified")]
 
 
 def test_verify_reports_counts_and_preview(spark, database):
