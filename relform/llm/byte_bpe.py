@@ -11,9 +11,9 @@ token is kept beside its id, so that any token range can be decoded by itself.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -159,19 +159,20 @@ class ByteBpe:
         self._tokens = pa.array(tokens, pa.binary())
         self._lengths = np.array([len(t) for t in tokens], np.int32)
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
+        """The piece's ids as 32-bit integers; in this form they take little memory and join fast."""
         data = piece.encode("utf-8", "surrogatepass")
         if (whole := self._rank.get(data)) is not None:
-            return (whole,)
+            return np.int32(whole).tobytes()
         symbols = [self._bytes[b] for b in data]
         merge_pairs(symbols, lambda pair: self._rank.get(pair[0] + pair[1]))
-        return tuple(self._rank[s] for s in symbols if s is not None)
+        return array("i", [self._rank[s] for s in symbols if s is not None]).tobytes()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts, the byte offset of each token in its text, and where texts begin."""
         ids, begins, find = [], [0], self._ids.__getitem__
         for pieces in split_texts(texts):
-            ids.append(np.fromiter(chain.from_iterable(map(find, pieces)), np.int32))
+            ids.append(np.frombuffer(b"".join(map(find, pieces)), np.int32))
             begins.append(begins[-1] + len(ids[-1]))
         flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
         begins = np.array(begins, np.int32)

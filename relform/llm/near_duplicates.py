@@ -42,7 +42,7 @@ _FACTORS = np.random.default_rng(1).integers(1, 1 << 63, _SIZE, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FAR = np.uint64(32)
 
-_word_hashes = PieceCache(xxhash.xxh3_64_intdigest)
+_word_hashes = PieceCache(xxhash.xxh3_64_intdigest, 200_000)
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
