@@ -26,6 +26,8 @@ from relform.llm.pair_merging import PieceCache, merge_pairs
 
 #: Code points scanned together; a longer text is scanned as a whole.
 BATCH_CHARS = 1_000_000
+#: Rows of an Arrow batch worked on at a time, to bound the arrays in between.
+ROWS = 500
 _BLOCK = 256
 
 # Symbols. SHORT and LONG are apostrophes before a contraction's one or two letters ('s, 're);
@@ -212,9 +214,12 @@ def encode(df: DataFrame, ranks: str, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("struct<ids array<int>, offsets array<int>>")
     def tokens(texts: pa.Array) -> pa.Array:
-        ids, offsets, begins = _codec(shared.value).encode([t or "" for t in texts.to_pylist()])
-        lists = [pa.ListArray.from_arrays(pa.array(begins), pa.array(x)) for x in (ids, offsets)]
-        return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+        parts = []
+        for first in range(0, max(len(texts), 1), ROWS):
+            ids, offsets, begins = _codec(shared.value).encode([t or "" for t in texts.slice(first, ROWS).to_pylist()])
+            lists = [pa.ListArray.from_arrays(pa.array(begins), pa.array(x)) for x in (ids, offsets)]
+            parts.append(pa.StructArray.from_arrays(lists, ["ids", "offsets"]))
+        return pa.concat_arrays(parts)
 
     return df.withColumn("tokens", tokens(F.col(text)))
 
@@ -225,7 +230,11 @@ def decode(ids: Column, offsets: Column, ranks: str, df: DataFrame) -> Column:
 
     @F.arrow_udf("binary")
     def data(ids: pa.Array, offsets: pa.Array) -> pa.Array:
-        begins = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
-        return _codec(shared.value).decode(*(np.asarray(x.flatten(), np.int32) for x in (ids, offsets)), begins)
+        parts = []
+        for first in range(0, max(len(ids), 1), ROWS):
+            own = [x.slice(first, ROWS) for x in (ids, offsets)]
+            begins = np.concatenate([[0], np.cumsum(own[0].value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+            parts.append(_codec(shared.value).decode(*(np.asarray(x.flatten(), np.int32) for x in own), begins))
+        return pa.concat_arrays(parts)
 
     return data(ids, offsets)

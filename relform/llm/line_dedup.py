@@ -34,7 +34,7 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(seen, _BREAKS, "\n"), "<[^>]*>", "")
     for name, character in _ENTITIES.items():
         text = F.replace(text, F.lit(f"&{name};"), F.lit(character))
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def _mark(line: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Hashable
 from heapq import heapify, heappop, heappush
 
 #: Pieces remembered by a worker before its cache starts anew.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 300_000
 
 
 class PieceCache(dict):
