@@ -204,7 +204,8 @@ def _codec(raw: bytes) -> ByteBpe:
 
 
 def encode(df: DataFrame, ranks: str, text: str = "text") -> DataFrame:
-    """Add ``tokens``: a struct of ``ids`` and ``offsets`` (both array<int>) for each text.
+    """Add ``tokens``: a struct of ``ids`` and ``offsets`` (both array<int>) and
+    ``decoded``, the bytes (binary) that the ids decode to, for each text.
 
     ``ranks`` is the path of a rank file, read by the driver and broadcast; its size does not
     depend on the data. Special tokens' strings are ordinary text. NULL and empty texts have
@@ -212,13 +213,15 @@ def encode(df: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     """
     shared = df.sparkSession.sparkContext.broadcast(Path(ranks).read_bytes())
 
-    @F.arrow_udf("struct<ids array<int>, offsets array<int>>")
+    # One function for both directions, so that a task needs one Python worker with one cache.
+    @F.arrow_udf("struct<ids array<int>, offsets array<int>, decoded binary>")
     def tokens(texts: pa.Array) -> pa.Array:
         parts = []
         for first in range(0, max(len(texts), 1), ROWS):
-            ids, offsets, begins = _codec(shared.value).encode([t or "" for t in texts.slice(first, ROWS).to_pylist()])
+            codec = _codec(shared.value)
+            ids, offsets, begins = codec.encode([t or "" for t in texts.slice(first, ROWS).to_pylist()])
             lists = [pa.ListArray.from_arrays(pa.array(begins), pa.array(x)) for x in (ids, offsets)]
-            parts.append(pa.StructArray.from_arrays(lists, ["ids", "offsets"]))
+            parts.append(pa.StructArray.from_arrays([*lists, codec.decode(ids, offsets, begins)], ["ids", "offsets", "decoded"]))
         return pa.concat_arrays(parts)
 
     return df.withColumn("tokens", tokens(F.col(text)))

@@ -95,9 +95,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
     docs = byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    decoded = docs.select("doc_id", F.col("tokens.ids").alias("ids"), byte_bpe.decode(F.col("tokens.ids"), F.col("tokens.offsets"), ranks, docs).alias("decoded"))
-    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    listed = F.concat_ws(",", F.col("tokens.ids").cast("array<string>"))
+    return docs.select(
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"), F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
