@@ -121,3 +121,13 @@ def test_plain_number_in_time_column_is_a_day_fraction(spark):
     })})
     got = sorted(tuple(r) for r in jobs.extracted_rows(files).select("src_row", "time_text", "speed_limit").collect())
     assert got == [(2, "12:00:00", "0.5"), (3, "7:05 pm", "nan")]
+
+
+def test_undeclared_headers_become_columns(spark, scratch):
+    # made-up casualty rows for the test; "NA" as a header is a name, not a missing value
+    n = len(HEADERS)
+    a = workbook({1: {**HEADERS, n + 1: "Bus Involvement", n + 2: "NA"}, 2: {**casualty_row(**{"Crash ID": 1}), n + 1: "Yes", n + 2: "x"}})
+    b = workbook({1: HEADERS, 2: casualty_row(**{"Crash ID": 2})})
+    jobs.extract_workbooks(spark, listing(spark, {"landing/a.xlsx": a, "landing/b.xlsx": b}), f"{scratch}/staging")
+    got = read_parquet(spark, f"{scratch}/staging", jobs.EXTRACT_SCHEMA).orderBy("crash_id")
+    assert [tuple(r) for r in got.select("crash_id", "bus_involvement", "na", "comments").collect()] == [(1, "Yes", "x", None), (2, None, None, None)]
