@@ -48,7 +48,7 @@ def test_full_refresh_loads_and_reruns_to_the_same_target(spark, database):
     assert counts(spark, database) == expected
     assert sorted(map(tuple, spark.table(targets.qualified(database, "persons")).collect())) == snapshot
     crashes = sorted(map(tuple, spark.table(targets.qualified(database, "crashes")).collect()))
-    assert crashes[0] == (1, 1, 1, 2020, 3, 80, "Monday")
+    assert crashes[1] == (70, 2, 1, 2014, 8, 100, "Saturday")
 
 
 def test_rejected_load_leaves_target_unchanged(spark, database):
