@@ -32,6 +32,14 @@ from relform.llm.pair_merging import PieceCache
 RECORDS_PER_FILE = 20_000
 #: Words whose ids a worker remembers.
 WORDS = 700_000
+#: Marks taken off the end of a word; none of them ends a special token's string.
+_MARKS = ".,;:!?#$%&*"
+#: Words below this length, marks included, are few and frequent, so they are kept as written.
+_SHORT = 7
+#: Byte-level vocabularies write bytes that do not print as the code points from 256 on.
+_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+#: The first code point after the precomposed Latin letters.
+_AFTER_LATIN = "\u0250"
 _HEAD = struct.Struct("<QI")
 _KEY = struct.Struct("<Bq")
 _NULL_KEY = 0x80
@@ -76,27 +84,42 @@ def read_frame(content: memoryview, offset: int) -> tuple[int | None, np.ndarray
 class WordEncoder(PieceCache):
     """Ids, as bytes, of words under a vocabulary that drops white space.
 
-    Words are kept without stops and, where case does not matter, in lower case.
+    Long words are kept without marks at their end and, where case does not matter, in lower case.
     """
 
     def __init__(self, raw: bytes):
-        super().__init__(self._ids, WORDS)
+        super().__init__(self._word_ids, WORDS)
         self._tokenizer = Tokenizer.from_str(raw.decode())
+        self._model = self._tokenizer.model
         self._folds_case = self._ids("A") == self._ids("a")
         if self._ids("a b.") != self._ids("a") + self._ids("b") + self._ids("."):
             raise ValueError("This vocabulary does not encode words one by one")
+        self._by_bytes = self._folds_case and all(self._ids(w) == self._letter_ids(w) for w in ("word", "größe", "œuvres"))
 
     def _ids(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _letter_ids(self, word: str) -> bytes:
+        """Ids of lower-case Latin letters, which normalising and splitting would leave as they are."""
+        symbols = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        ids = [token.id for token in self._model.tokenize(symbols)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        plain = self._by_bytes and word.isalpha() and max(word) < _AFTER_LATIN and word == word.lower()
+        return self._letter_ids(word) if plain else self._ids(word)
+
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
-        # A stop after a letter is a piece of its own, unless the letter unfolds to end in a mark.
+        stem = word.rstrip(_MARKS)
+        # Marks after a letter are a piece of their own, unless the letter unfolds to end in a mark.
         if stem != word and normalize("NFC", stem[-1:].lower())[-1:].isalpha():
-            return self[stem] + self[word[len(stem) :]]
-        if self._folds_case and word.isascii() and word.isalpha() and not word.islower():
-            return self[word.lower()]
+            ids = self[stem] + self[word[len(stem) :]]
+            if len(word) < _SHORT:
+                self[word] = ids
+            return ids
+        if self._folds_case and word.isalpha() and max(word) < _AFTER_LATIN and word != (lower := word.lower()) and lower.isalpha():
+            return self[lower]
         return super().__missing__(word)
 
     def encode(self, text: str) -> np.ndarray:
