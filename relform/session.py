@@ -29,21 +29,26 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
     return builder
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this block, shuffle files are deleted as soon as the action that wrote them ends.
+#: For jobs of many steps over long texts. Shuffle files go when the action that wrote them ends,
+#: not when the driver's garbage collector finds them; Spark writes a missing one again if a later
+#: action needs it. Smaller batches to Python workers bound the memory that texts take there.
+LEAN_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
 
-    For jobs of many steps that each end in a checkpoint or a written table. Otherwise the
-    files stay until the driver's garbage collector finds them. A lost executor does no harm:
-    Spark writes a missing shuffle again if a later action needs it.
-    """
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
+
+@contextmanager
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Apply ``LEAN_CONF`` to the actions within this block, then restore the session's settings."""
+    before = {name: spark.conf.get(name, None) for name in LEAN_CONF}
+    for name, value in LEAN_CONF.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
