@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from relform.llm import byte_bpe, line_dedup, mixing, near_duplicates, quality
 from relform.llm.queries import GOOD_SCORE, held_out, table, vocabulary
 from relform.operators.sizes import broadcast_if_small
-from relform.session import scratch_path, short_lived_shuffles
+from relform.session import lean_steps, scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = scratch_path(spark, f"corpus-stage-{number}")
-        with short_lived_shuffles(spark):
+        with lean_steps(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -28,6 +28,8 @@ from relform.llm.pair_merging import PieceCache, merge_pairs
 BATCH_CHARS = 1_000_000
 #: Rows of an Arrow batch worked on at a time, to bound the arrays in between.
 ROWS = 500
+#: Pieces whose ids a worker remembers; about 250 bytes each.
+PIECES = 500_000
 _BLOCK = 256
 
 # Symbols. SHORT and LONG are apostrophes before a contraction's one or two letters ('s, 're);
@@ -154,7 +156,7 @@ class ByteBpe:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, raw.splitlines()) if token}
         self._rank = ranks
         self._bytes = [bytes([b]) for b in range(256)]
-        self._ids = PieceCache(self._piece)
+        self._ids = PieceCache(self._piece, PIECES)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token

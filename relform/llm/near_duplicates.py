@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relform.llm.pair_merging import PieceCache
-from relform.session import short_lived_shuffles
+from relform.session import lean_steps
 
 #: Signature: BANDS x ROWS hash values. A pair at similarity 0.8 shares no band with probability 3e-6.
 BANDS, ROWS = 32, 5
@@ -242,7 +242,7 @@ def components(docs: DataFrame, key: str, text: str = "text", width: int = 5, pe
     NULL texts, are linked with nothing. Keys are unique longs. ``width`` is the number of words
     in a shingle.
     """
-    with short_lived_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         return _components(docs, key, text, width, percent)
 
 

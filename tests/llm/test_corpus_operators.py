@@ -191,3 +191,10 @@ def test_languages_on_held_out_rows(spark, data_dir, odd):
     assert right.agg(F.avg("x")).first()[0] > 0.97
     got = odd.orderBy("doc_id").select(language_id.language(F.col("text"), profiles)["lang"]).collect()
     assert [r[0] for r in got[:4]] == ["und"] * 4
+
+
+def test_words_encode_as_the_tokenizer_does():
+    raw = Path(vocabulary("word_bpe_49k.json")).read_bytes()
+    encoder, whole = token_files.WordEncoder(raw), Tokenizer.from_str(raw.decode())
+    for text in ("Größe!! ŒUVRES, naïve... it's 'S! don'!t", "İstanbul ŉa ΣΑΣ. ½. ﬁ. )... a<|endoftext|>b.!", "the. the. The, thE! \x85a. Ⅷ,"):
+        assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
