@@ -31,7 +31,7 @@ from relform.llm.pair_merging import PieceCache
 #: Records in a file at most; files are read whole, so this bounds a reader's memory.
 RECORDS_PER_FILE = 20_000
 #: Words whose ids a worker remembers.
-WORDS = 700_000
+WORDS = 500_000
 #: Marks taken off the end of a word; none of them ends a special token's string.
 _MARKS = ".,;:!?#$%&*"
 #: Words below this length, marks included, are few and frequent, so they are kept as written.
