@@ -399,6 +399,18 @@ def crash_split_across_deliveries(spark: SparkSession, folder: str) -> DataFrame
     return reports.split_keys(staging(spark, folder), "crash_id")
 
 
+def remove_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a staging table in which each casualty counts once, and read it back."""
+    path = scratch_path(spark, "casualties")
+    write_parquet(reports.without_resent(staging(spark, folder), SOURCE_ORDER), path)
+    return read_parquet(spark, path)
+
+
+def casualty_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Casualties and crashes per year, state and road user, with the change from the year before."""
+    return reports.casualty_trend(remove_resent_rows(spark, folder))
+
+
 def unreferenced_members(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension members of the built model that no crash or person references."""
     model = build_model(staging(spark, folder))

@@ -220,3 +220,38 @@ def split_keys(staged: DataFrame, key: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_deliveries"),
     )
     return spans.where("n_deliveries > 1")
+
+
+def without_resent(staged: DataFrame, position: Sequence[str]) -> DataFrame:
+    """One row per ``position`` (file and row), without rows that an earlier delivery has too.
+
+    Equal rows of one delivery are different people and stay. Only values that several
+    deliveries hold take part in the join.
+    """
+    rows = staged.dropDuplicates(list(position)).withColumn("delivery", delivery(F.col(position[0])))
+    values = [c for c in staged.columns if c not in position]
+    spans = rows.groupBy(*values).agg(F.min("delivery").alias("first"), F.max("delivery").alias("last"))
+    again = spans.where("first < last").alias("again")
+    same = [F.col(f"sent.{c}").eqNullSafe(F.col(f"again.{c}")) for c in values]
+    kept = rows.alias("sent").join(again, [*same, F.col("sent.delivery") > F.col("again.first")], "left_anti")
+    return kept.select(*staged.columns)
+
+
+def casualty_trend(casualties: DataFrame) -> DataFrame:
+    """Persons and crashes per (crash_year, state, road_user), with the change from the year before.
+
+    ``change`` is NULL without a year and in the first year of all. Crash 0 is a placeholder and
+    not counted as a crash.
+    """
+    counts = casualties.groupBy("crash_year", "state", "road_user").agg(
+        F.count(F.lit(1)).alias("n_persons"),
+        F.count_distinct(F.when(F.col("crash_id") != 0, F.col("crash_id"))).alias("n_crashes"),
+    )
+    by_year = Window.partitionBy("state", "road_user").orderBy("crash_year")
+    follows = F.lag("crash_year").over(by_year) == F.col("crash_year") - 1
+    before = F.when(follows, F.lag("n_persons").over(by_year)).otherwise(0)
+    first_year = casualties.select(F.min("crash_year")).scalar()
+    return counts.withColumn("before", before).select(
+        "crash_year", "state", "road_user", "n_persons", "n_crashes",
+        F.when(F.col("crash_year") > first_year, F.col("n_persons") - F.col("before")).alias("change"),
+    )
