@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from relform.operators.sizes import broadcast_if_small
 
-#: Lines on more than this share of a host's pages are dropped ...
+#: Lines in more than this share of a host's distinct texts are dropped ...
 MAX_RATIO = 0.1
-#: ... if at least this many of its pages have them: on a site of a few pages, shares mean little.
+#: ... if at least this many of its texts have them: on a site of a few pages, shares mean little.
 MIN_PAGES = 10
 
 _UNSEEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
@@ -45,14 +45,18 @@ def _mark(line: Column) -> Column:
 def boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Each host's boilerplate lines as (host, marks), from pages as (host, lines).
 
-    A line counts once per page. A host has at most (distinct lines per page / ``max_ratio``)
-    marks, however many pages it has. Blank lines never count.
+    Each distinct text of a host counts once, however many of its pages are copies of it, and a
+    line counts once per text. A host has at most (distinct lines per text / ``max_ratio``) marks,
+    however many pages it has. Blank lines never count.
     """
     shown = F.filter("lines", lambda line: F.trim(line) != "")
-    lines = pages.select("host", F.explode(F.array_distinct(F.transform(shown, _mark))).alias("mark"))
-    having = lines.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("having")).where(F.col("having") >= min_pages)
-    total = pages.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
-    common = having.join(total, "host").where(F.col("having") > F.col("total") * F.lit(max_ratio))
+    texts = pages.where("lines IS NOT NULL").select("host", F.transform(shown, _mark).alias("marks")).distinct()
+    # Every text also has the mark NULL, whose count is the host's number of texts.
+    marks = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct("marks"))
+    counts = texts.select("host", F.explode(marks).alias("mark")).groupBy("host", "mark").agg(F.count(F.lit(1)).alias("having"))
+    counts = counts.where(F.col("mark").isNull() | (F.col("having") >= min_pages)).checkpoint()
+    total = broadcast_if_small(counts.where("mark IS NULL").select("host", F.col("having").alias("total")))
+    common = counts.where("mark IS NOT NULL").join(total, "host").where(F.col("having") > F.col("total") * F.lit(max_ratio))
     return common.groupBy("host").agg(F.collect_list("mark").alias("marks"))
 
 

@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from relform.llm import byte_bpe, fingerprints, language_id, line_dedup, mixing, near_duplicates, quality, token_counts, token_files, vector_search
 
 # Made-up texts: NULL, empty, blank, marks, many scripts, special strings, long runs.
@@ -129,6 +130,18 @@ def test_boilerplate_goes_by_host(spark):
     assert [(r["text"], r["n_lines"]) for r in got if r["host"] is None] == [(None, 0)]
 
 
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    clean = "\n".join(" ".join(f"word{7 * i + j}" for j in range(12)) for i in range(4))
+    texts = [clean] * 20 + ["menu\n" + " ".join(f"own{i}x{j}" for j in range(12)) for i in range(40)]
+    rows = [(i, t, "en", "a", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    lines = corpus_pipeline.drop_boilerplate_lines(spark, docs, "")
+    assert {r["text"] for r in lines.where("doc_id < 20").collect()} == {clean}
+    assert lines.where("text LIKE '%menu%'").isEmpty()
+    kept = corpus_pipeline.drop_near_duplicates(spark, lines, "")
+    assert [r["text"] for r in kept.where("doc_id < 20").collect()] == [clean] and kept.count() == 41
+
+
 def test_html_lines(spark):
     html = "<head><title>t</title></head><p>A &amp;lt; <b>b</b></p><script>x('</p>')</script><li> c<li>d<!-- e -->"
     got = spark.createDataFrame([(html,)], "html string").select(line_dedup.html_lines(F.col("html"))).first()[0]
