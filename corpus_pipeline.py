@@ -15,6 +15,10 @@ from relform.llm.queries import GOOD_SCORE, held_out, table, vocabulary
 from relform.operators.sizes import broadcast_if_small
 from relform.session import lean_steps, scratch_path
 
+#: Lines in more than this share of a source's distinct texts are boilerplate. Lines above it stand in
+#: texts that are otherwise unlike; of those in under half a percent, many come from near copies.
+SOURCE_RATIO = 0.01
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -24,8 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that more than a tenth of a source's documents share; documents stay."""
-    kept = line_dedup.drop_boilerplate(docs, F.col("source"), line_dedup.text_lines(F.col("text")))
+    """Remove the lines that more than ``SOURCE_RATIO`` of a source's texts share; documents stay."""
+    kept = line_dedup.drop_boilerplate(docs, F.col("source"), line_dedup.text_lines(F.col("text")), max_ratio=SOURCE_RATIO)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -142,6 +142,14 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     assert [r["text"] for r in kept.where("doc_id < 20").collect()] == [clean] and kept.count() == 41
 
 
+def test_lines_on_a_few_percent_of_a_source_go(spark):
+    texts = [f"own {i}" + "\nnotice" * (i % 40 == 0) + "\nrare" * (i % 250 == 1) for i in range(1000)]
+    rows = [(i, t, "en", "a", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.drop_boilerplate_lines(spark, docs, "").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {i: t.replace("\nnotice", "") for i, t in enumerate(texts)}
+
+
 def test_html_lines(spark):
     html = "<head><title>t</title></head><p>A &amp;lt; <b>b</b></p><script>x('</p>')</script><li> c<li>d<!-- e -->"
     got = spark.createDataFrame([(html,)], "html string").select(line_dedup.html_lines(F.col("html"))).first()[0]
