@@ -14,8 +14,8 @@ from relform.operators.sizes import broadcast_if_small
 
 #: Lines in more than this share of a host's distinct texts are dropped ...
 MAX_RATIO = 0.1
-#: ... if at least this many of its texts have them: on a site of a few pages, shares mean little.
-MIN_PAGES = 10
+#: ... if at least this many of its texts have them: fewer may be one text and an edited copy.
+MIN_PAGES = 3
 
 _UNSEEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
 _BREAKS = r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>"

@@ -122,11 +122,13 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_boilerplate_goes_by_host(spark):
     pages = [("a.org", f"menu\nown {i}\n menu ") for i in range(20)] + [("b.org", f"menu\nown {i}") for i in range(3)] + [(None, None), ("a.org", "")]
+    pages += [("c.org", f"own {i}" + "\nmenu" * (i < 2)) for i in range(9)]
     df = spark.createDataFrame(pages, "host string, text string")
     got = line_dedup.drop_boilerplate(df, F.col("host"), line_dedup.text_lines(F.col("text"))).collect()
     assert len(got) == len(pages)
     assert {r["text"] for r in got if r["host"] == "a.org"} == {f"own {i}" for i in range(20)} | {""}
-    assert {r["n_dropped"] for r in got if r["host"] == "b.org"} == {0}
+    assert {r["text"] for r in got if r["host"] == "b.org"} == {f"own {i}" for i in range(3)}
+    assert {r["n_dropped"] for r in got if r["host"] == "c.org"} == {0}
     assert [(r["text"], r["n_lines"]) for r in got if r["host"] is None] == [(None, 0)]
 
 
