@@ -26,8 +26,8 @@ from relform.llm.pair_merging import PieceCache
 LONGEST = 3
 #: N-grams in a profile.
 PROFILE = 400
-#: About this many rows of each language are read to learn its profile.
-ROWS_PER_LANGUAGE = 500
+#: About this many distinct texts of each language are read to learn its profile.
+TEXTS_PER_LANGUAGE = 500
 UNDETERMINED = "und"
 
 _LETTERS = regex.compile(r"\p{L}+")
@@ -59,15 +59,16 @@ class Profiles:
 def learn_profiles(df: DataFrame, text: str = "text", lang: str = "lang") -> Profiles:
     """Learn a profile per language from the rows whose language is given.
 
-    Reads a sample of about ``ROWS_PER_LANGUAGE`` rows per language, chosen by a hash of the
-    text, so the same rows give the same profiles. Ties of frequency go to the smaller n-gram.
+    Reads a sample of about ``TEXTS_PER_LANGUAGE`` distinct texts per language, chosen by a hash of
+    the text, so the same texts give the same profiles, however often each occurs. Ties of frequency go to the smaller n-gram.
     Only the profiles, ``PROFILE`` n-grams per language, reach the driver.
     """
     rows = df.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in df.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count().collect()}
+    counted = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = {r["lang"]: r["texts"] for r in counted.collect()}
     if not sizes:
         return Profiles((), ())
-    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, ROWS_PER_LANGUAGE / n))])
+    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, TEXTS_PER_LANGUAGE / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(shares, F.col("lang")) * (1 << 20)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,7 @@ def learn_profiles(df: DataFrame, text: str = "text", lang: str = "lang") -> Pro
                 "gram": pa.array(list(own), pa.string()), "n": pa.array(list(own.values()), pa.int64()),
             })
 
-    counts = rows.where(drawn).mapInArrow(count, "lang string, gram string, n long")
+    counts = rows.where(drawn).distinct().mapInArrow(count, "lang string, gram string, n long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = totals.withColumn("rank", rank).where(F.col("rank") <= PROFILE).collect()

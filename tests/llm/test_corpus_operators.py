@@ -217,6 +217,15 @@ def test_languages_on_held_out_rows(spark, data_dir, odd):
     assert [r[0] for r in got[:4]] == ["und"] * 4
 
 
+def test_copies_count_once_in_language_profiles(spark):
+    texts = [("en", f"the and of {chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(200)] + [(f"x{i}", f"only text {i}") for i in range(8)]
+    df = spark.createDataFrame(texts, "lang string, text string")
+    copies = df.where("lang LIKE 'x%' OR text = 'the and of aa'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3000))))
+    profiles = language_id.learn_profiles(df.unionByName(copies.drop("copy")))
+    assert profiles.languages == ("en", *(f"x{i}" for i in range(8)))
+    assert profiles == language_id.learn_profiles(df)
+
+
 def test_words_encode_as_the_tokenizer_does():
     raw = Path(vocabulary("word_bpe_49k.json")).read_bytes()
     encoder, whole = token_files.WordEncoder(raw), Tokenizer.from_str(raw.decode())
