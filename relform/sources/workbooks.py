@@ -291,11 +291,7 @@ def workbook_rows(
                     sheet = wc.read_first_sheet(content, times)
                 except wc.WorkbookError as exc:
                     raise _decode_error(path, exc) from exc
-                slots = {
-                    position: index[name]
-                    for position, header in sheet.headers.items()
-                    if (name := header_to_column(header, known)) in index
-                }
+                slots, _ = sheet_columns(sheet.headers, known, index)
                 for row_number, values in sheet.rows:
                     out: list = [None] * len(columns)
                     for position, value in values.items():
@@ -315,6 +311,35 @@ def extra_column(header: str, position: int, known: Mapping[str, str], taken: Ma
     return f"{name}_text" if name in ("src_file", "src_row") or name in taken else name
 
 
+def sheet_columns(
+    headers: Mapping[int, str], known: Mapping[str, str], index: Mapping[str, int]
+) -> tuple[dict[int, int], dict[int, str]]:
+    """Where a sheet's columns go, by position: slots of the staging columns in ``index``, and names of further ones.
+
+    Of several headers that give one column name, a known header gets it, else the leftmost;
+    each other one is a further column with its position added to the name.
+    """
+    order = sorted(headers, key=lambda p: (headers[p] not in known, p))
+    plain = {p: header_to_column(headers[p], known) for p in order}
+    plain = {p: name if name in index else extra_column(headers[p], p, known, index) for p, name in plain.items()}
+    taken = {*plain.values(), *index, "src_file", "src_row"}
+    slots: dict[int, int] = {}
+    names: dict[int, str] = {}
+    given: set[str] = set()
+    for position, name in plain.items():
+        if name in given:
+            name = f"{name}_{position}"
+            while name in taken:
+                name += "_"
+            taken.add(name)
+        given.add(name)
+        if name in index:
+            slots[position] = index[name]
+        else:
+            names[position] = name
+    return slots, names
+
+
 def workbook_rows_and_headers(
     files: DataFrame,
     known: Mapping[str, str],
@@ -326,10 +351,9 @@ def workbook_rows_and_headers(
     Like :func:`workbook_rows`, plus ``header_position`` and ``header``: a
     record with a header position is a header cell of row 1 (its text
     columns are NULL), any other record is a data row.  Cells under headers
-    outside ``text_schema`` are kept in the map ``extra``, by column name; of
-    several such columns with one name the last value counts.  Writing this once
-    lets a job validate headers and stage rows without reading the file
-    bytes twice.
+    outside ``text_schema`` are kept in the map ``extra``, by column name
+    (see :func:`sheet_columns`).  Writing this once lets a job validate
+    headers and stage rows without reading the file bytes twice.
     """
     columns = [f.name for f in text_schema.fields]
     arrow_schema = pa.schema(
@@ -359,16 +383,10 @@ def workbook_rows_and_headers(
                     sheet = wc.read_first_sheet(content, times)
                 except wc.WorkbookError as exc:
                     raise _decode_error(path, exc) from exc
+                slots, names = sheet_columns(sheet.headers, known, index)
                 for position in sorted(sheet.headers):
-                    name = header_to_column(sheet.headers[position], known)
-                    extra = None if name in index else {extra_column(sheet.headers[position], position, known, index): None}
-                    yield (*blank, extra and list(extra.items()), path, 1, position, sheet.headers[position])
-                slots = {
-                    position: index[name]
-                    for position, header in sheet.headers.items()
-                    if (name := header_to_column(header, known)) in index
-                }
-                names = {p: extra_column(h, p, known, index) for p, h in sheet.headers.items() if p not in slots}
+                    extra = [(names[position], None)] if position in names else None
+                    yield (*blank, extra, path, 1, position, sheet.headers[position])
                 for row_number, values in sheet.rows:
                     out: list = [None] * len(columns)
                     for position, value in values.items():

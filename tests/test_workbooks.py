@@ -131,3 +131,14 @@ def test_undeclared_headers_become_columns(spark, scratch):
     jobs.extract_workbooks(spark, listing(spark, {"landing/a.xlsx": a, "landing/b.xlsx": b}), f"{scratch}/staging")
     got = read_parquet(spark, f"{scratch}/staging", jobs.EXTRACT_SCHEMA).orderBy("crash_id")
     assert [tuple(r) for r in got.select("crash_id", "bus_involvement", "na", "comments").collect()] == [(1, "Yes", "x", None), (2, None, None, None)]
+
+
+def test_repeated_undeclared_headers_keep_all_columns(spark, scratch):
+    # made-up casualty rows for the test
+    n = len(HEADERS)
+    more = {n + 1: "Note", n + 2: "note ", n + 3: "Comments", n + 4: "comments", n + 5: "crash_id"}
+    a = workbook({1: {**HEADERS, **more}, 2: {**casualty_row(**{"Crash ID": 1}), **{n + i: f"v{i}" for i in range(1, 6)}}})
+    jobs.extract_workbooks(spark, listing(spark, {"landing/a.xlsx": a}), f"{scratch}/staging")
+    row = spark.read.parquet(f"{scratch}/staging").first()
+    names = ["crash_id", "note", f"note_{n + 2}", "comments", f"comments_{n + 4}", f"crash_id_{n + 5}"]
+    assert [row[name] for name in names] == [1, "v1", "v2", "v3", "v4", "v5"]
