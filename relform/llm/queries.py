@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relform.llm import byte_bpe, language_id, line_dedup, mixing, near_duplicates, quality, token_counts, token_files, vector_search
+from relform.llm import (
+    byte_bpe, exact_duplicates, language_id, line_dedup, mixing, near_duplicates, quality, token_counts, token_files, vector_search,
+)
 from relform.session import scratch_path
 
 #: Texts that score lower are predicted to be of bad quality.
@@ -100,3 +102,11 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"), F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def mark_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of equal texts stays (the latest), for every document."""
+    whole = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.sha2(whole, 256).alias("text_sha256"))
+    marked = exact_duplicates.mark_duplicates(docs, "doc_id", largest=True)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
