@@ -1,8 +1,9 @@
 """Exact duplicates by content hash.
 
-Rows are grouped by the 128-bit hash of their text, and one stable id of each group stays. Only
-the texts of groups with several rows are compared byte by byte; should different texts share a
-hash, their bytes become part of the key, so that they are never taken for copies.
+Rows are grouped by the 128-bit hash of their text, and one stable id of each group stays. Within a
+group texts are compared byte by byte; should different texts share a hash, their bytes become part
+of the key, so that they are never taken for copies. Copies are counted where they are read, so a
+text is sent over the network once for each task that reads it, however many copies there are.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ def content_hash(text: Column) -> Column:
     return F.unhex(F.md5(text.cast("binary")))
 
 
-def _repeated(rows: DataFrame, largest: bool) -> DataFrame:
-    """Content, row count and staying id of each content that several rows have."""
-    stays = F.max("__id") if largest else F.min("__id")
-    groups = rows.groupBy("__content").agg(F.count(F.lit(1)).alias("__n"), stays.alias("__stays"))
+def _repeated(rows: DataFrame, text: Column, largest: bool) -> DataFrame:
+    """Row count, staying id and number of different texts of each content that several rows have."""
+    stays = (F.max if largest else F.min)("__stays").alias("__stays")
+    own = rows.select("__content", text.alias("__text"), F.col("__id").alias("__stays"))
+    equal = own.groupBy("__content", "__text").agg(F.count(F.lit(1)).alias("__n"), stays)
+    groups = equal.groupBy("__content").agg(F.sum("__n").alias("__n"), stays, F.count(F.lit(1)).alias("__texts"))
     return groups.where("__n > 1").checkpoint()
 
 
@@ -38,7 +41,7 @@ def _match(rows: DataFrame, groups: DataFrame, total: int) -> DataFrame:
     """
     often = F.col("__n") > total * HOT_SHARE
     hot = groups.where(often).select("__content", F.col("__n").alias("__hot_n"), F.col("__stays").alias("__hot_stays"))
-    rest = groups.where(~often).withColumnRenamed("__content", "__key")
+    rest = groups.where(~often).select(F.col("__content").alias("__key"), "__n", "__stays")
     spread = F.unhex(F.hex(F.xxhash64("__id")))
     keyed = rows.join(F.broadcast(hot), "__content", "left").withColumn(
         "__key", F.when(F.col("__hot_n").isNull(), F.col("__content")).otherwise(spread)
@@ -60,15 +63,13 @@ def mark_duplicates(df: DataFrame, key: str, text: str = "text", *, largest: boo
     checkpoint_dir(df.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = df.withColumns({"__id": F.col(key), "__content": content_hash(whole)})
-    total, groups = df.count(), _repeated(rows, largest)
-    copies = _match(rows.select("__id", "__content", whole.alias("__text")), groups, total).where("__n IS NOT NULL")
-    texts = copies.groupBy("__content", "__text").agg(F.count(F.lit(1)))
-    unlike = texts.groupBy("__content").agg(F.count(F.lit(1)).alias("__texts")).where("__texts > 1").checkpoint()
+    groups = _repeated(rows, whole, largest)
+    unlike = groups.where("__texts > 1").select("__content", "__texts")
     if not unlike.isEmpty():
         content = F.when(F.col("__texts").isNull(), F.col("__content")).otherwise(F.concat("__content", whole.cast("binary")))
         rows = rows.join(broadcast_if_small(unlike), "__content", "left").withColumn("__content", content).drop("__texts")
-        groups = _repeated(rows, largest)
-    matched = _match(rows, groups, total)
+        groups = _repeated(rows, whole, largest)
+    matched = _match(rows, groups, df.count())
     alone = F.col("__n").isNull()
     return matched.withColumns({
         "keep_id": F.when(alone, F.col("__id")).otherwise(F.col("__stays")),
