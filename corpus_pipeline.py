@@ -48,9 +48,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text, and say whether its ids decode to the same text."""
-    encoded = byte_bpe.encode(docs, vocabulary("byte_bpe_multi_50k.tiktoken"))
-    same = F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.col("tokens.ids").alias("ids"), same.alias("exact"))
+    encoded = byte_bpe.encode_checked(docs, vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return encoded.select("doc_id", "lang", "source", "ids", "exact")
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -200,8 +201,10 @@ class ByteBpe:
         return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), data.buffers()[2]])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(raw: bytes) -> ByteBpe:
+    """The worker's codec. What earlier operators remembered in this worker goes."""
+    PieceCache.clear_all()
     return ByteBpe(raw)
 
 
@@ -229,6 +232,30 @@ def encode(df: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     return df.withColumn("tokens", tokens(F.col(text)))
 
 
+def encode_checked(df: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+    """Add ``ids`` (array<int>) and ``exact``: whether they decode to the very bytes of the text.
+
+    As :func:`encode`, but each text is decoded and compared where it is encoded, so neither offsets
+    nor decoded bytes leave the worker. Earlier columns of the two names are replaced.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(Path(ranks).read_bytes())
+
+    @F.arrow_udf("struct<ids array<int>, exact boolean>")
+    def tokens(texts: pa.Array) -> pa.Array:
+        parts = []
+        for first in range(0, max(len(texts), 1), ROWS):
+            own = pc.fill_null(texts.slice(first, ROWS), "")
+            codec = _codec(shared.value)
+            ids, offsets, begins = codec.encode(own.to_pylist())
+            exact = pc.equal(codec.decode(ids, offsets, begins), own.cast(pa.binary()))
+            lists = pa.ListArray.from_arrays(pa.array(begins), pa.array(ids))
+            parts.append(pa.StructArray.from_arrays([lists, exact], ["ids", "exact"]))
+        return pa.concat_arrays(parts)
+
+    found = df.withColumn("__tokens", tokens(F.col(text)))
+    return found.withColumns({"ids": F.col("__tokens.ids"), "exact": F.col("__tokens.exact")}).drop("__tokens")
+
+
 def decode(ids: Column, offsets: Column, ranks: str, df: DataFrame) -> Column:
     """The bytes (binary) that the ids and offsets of an encoded text stand for."""
     shared = df.sparkSession.sparkContext.broadcast(Path(ranks).read_bytes())

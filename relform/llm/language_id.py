@@ -111,11 +111,11 @@ class Identifier:
         word = bare(token)
         if word != token:
             return self._tokens[word]
-        return array("H", [n for n in map(self._number.get, ngrams(word)) if n is not None]).tobytes()
+        return array("I", [n for n in map(self._number.get, ngrams(word)) if n is not None]).tobytes()
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The nearest language and a score from 0 to 1; ties go to the smaller language code."""
-        numbers = np.frombuffer(b"".join(map(self._tokens.__getitem__, (text or "").split())), np.uint16)
+        numbers = np.frombuffer(b"".join(map(self._tokens.__getitem__, (text or "").split())), np.uint32)
         if not len(numbers):
             if not self._languages or not _LETTERS.search(text or ""):
                 return UNDETERMINED, 0.0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable
 from heapq import heapify, heappop, heappush
+from weakref import WeakValueDictionary
 
 #: Pieces remembered by a worker before its cache starts anew.
 CACHE_SIZE = 1_000_000
@@ -12,9 +13,18 @@ CACHE_SIZE = 1_000_000
 class PieceCache(dict):
     """Results by piece of text. It empties itself when full, which changes no result."""
 
+    _all: WeakValueDictionary[int, PieceCache] = WeakValueDictionary()
+
     def __init__(self, compute: Callable[[str], Hashable], size: int = CACHE_SIZE):
         super().__init__()
         self._compute, self._size = compute, size
+        self._all[id(self)] = self
+
+    @classmethod
+    def clear_all(cls) -> None:
+        """Empty every cache of this process, for a worker that goes on with another operator."""
+        for cache in list(cls._all.values()):
+            cache.clear()
 
     def __missing__(self, piece: str):
         if len(self) >= self._size:

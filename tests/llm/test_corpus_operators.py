@@ -55,6 +55,14 @@ def test_byte_bpe_equals_the_library_and_decodes(odd):
         assert bytes(row["back"]).decode() == (row["text"] or "")
 
 
+def test_checked_encoding_equals_plain_encoding(odd):
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    plain = {r["doc_id"]: r["tokens"]["ids"] for r in byte_bpe.encode(odd, path).collect()}
+    checked = byte_bpe.encode_checked(odd.withColumn("ids", F.lit("clash")), path)
+    assert {r["doc_id"]: (r["ids"], r["exact"]) for r in checked.collect()} == {k: (ids, True) for k, ids in plain.items()}
+    assert byte_bpe.encode_checked(odd.limit(0), path).count() == 0
+
+
 def test_boundaries_by_scan_equal_the_pattern():
     import regex
 
@@ -226,6 +234,15 @@ def test_copies_count_once_in_language_profiles(spark):
     assert profiles == language_id.learn_profiles(df)
 
 
+def test_many_languages_have_more_n_grams_than_16_bits_can_number():
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 20_000)]  # made-up languages with letters of their own
+    grams = tuple(tuple(letters[50 * i : 50 * i + 50]) + tuple(a + b for a in letters[50 * i : 50 * i + 18] for b in letters[50 * i : 50 * i + 18]) for i in range(400))
+    profiles = language_id.Profiles(tuple(f"l{i:03}" for i in range(400)), grams)
+    identifier = language_id.Identifier(profiles)
+    assert len({g for own in grams for g in own}) > 1 << 16
+    assert [identifier.identify("".join(letters[50 * i : 50 * i + 12]))[0] for i in (0, 7, 399)] == ["l000", "l007", "l399"]
+
+
 def test_words_encode_as_the_tokenizer_does():
     raw = Path(vocabulary("word_bpe_49k.json")).read_bytes()
     encoder, whole = token_files.WordEncoder(raw), Tokenizer.from_str(raw.decode())
