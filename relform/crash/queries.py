@@ -15,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.crash_model import (
@@ -29,7 +29,7 @@ from relform.crash_model import (
 from relform.operators import checks
 from relform.operators.lookups import lookup_id
 from relform.operators.ordering import sequential_ids
-from relform.plans import jobs, reports
+from relform.plans import changes, deliveries, jobs, reports
 from relform.plans.normalize import (
     AREA_NAMES,
     build_dimensions,
@@ -42,6 +42,7 @@ from relform.plans.normalize import (
     first_crash_rows,
 )
 from relform.session import scratch_path
+from relform.sources import table_sets
 from relform.sources.staging import read_parquet, with_source_order, write_parquet
 from relform.sources.workbooks import header_columns, workbook_cells, workbook_headers, workbook_row_counts
 
@@ -174,7 +175,7 @@ def parse_speed_limit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _distinct_cleaned(df: DataFrame, column: str, cleaned: F.Column) -> DataFrame:
+def _distinct_cleaned(df: DataFrame, column: str, cleaned: Column) -> DataFrame:
     return (
         df.select(column)
         .distinct()
@@ -265,7 +266,7 @@ def write_table_set(spark: SparkSession, folder: str) -> DataFrame:
     """Write the six built tables under one folder and report the counts read back."""
     built = build_model(staging(spark, folder))
     try:
-        written = jobs.write_table_set(built.tables(), scratch_path(spark, "tables"))
+        written = table_sets.write_table_set(built.tables(), scratch_path(spark, "tables"))
     finally:
         built.release()
     return reports.table_counts(written)
@@ -422,9 +423,8 @@ def unreferenced_members(spark: SparkSession, folder: str) -> DataFrame:
             F.col(name_col).alias("name"),
         )
 
-    area_name = F.concat_ws(" | ", *[F.coalesce(F.col(c), F.lit("")) for c in AREA_NAMES])
     areas = reports.unreferenced(model.areas.table, "are_id", model.crashes, "cra_are_id").select(
-        F.lit("areas").alias("table_name"), F.col("are_id").cast("int").alias("id"), area_name.alias("name")
+        F.lit("areas").alias("table_name"), F.col("are_id").cast("int").alias("id"), member_name(AREA_NAMES).alias("name")
     )
     return (
         label(model.genders, "gen_id", "gen_name", "genders", model.persons, "per_gen_id")
@@ -471,6 +471,35 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------- loaded target
 
 
+def member_name(columns: list[str]) -> Column:
+    """A dimension member's label, or its several values joined by ' | ' with NULL as nothing."""
+    if len(columns) == 1:
+        return F.col(columns[0])
+    return F.concat_ws(" | ", *[F.coalesce(c, F.lit("")) for c in columns])
+
+
+def merge_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the loaded dimensions with the staged rows' new members, and list all of their rows."""
+    loaded = {name: df for name, df in target(spark, folder).items() if name in deliveries.DIMENSIONS}
+    merged, _ = deliveries.merge_dimensions(loaded, staging(spark, folder))
+    written = table_sets.write_table_set({name: m.table for name, m in merged.items()}, scratch_path(spark, "dimensions"))
+    frames = []
+    for name, df in written.items():
+        table = CRASH_MODEL.table(name)
+        frames.append(df.select(
+            F.lit(name).alias("table_name"),
+            F.col(table.key).cast("int").alias("id"),
+            member_name(list(table.natural_key)).alias("name"),
+            (F.col(table.key) > merged[name].highest).alias("is_new"),
+        ))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def refresh_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes that a full refresh from staging would add, remove or change in the loaded target."""
+    return changes.refresh_changes(staging(spark, folder), target(spark, folder))
+
+
 def snowflake_join(spark: SparkSession, folder: str) -> DataFrame:
     """One row per loaded person joined to its gender, road user, crash, road type and area."""
     return reports.snowflake_join(target(spark, folder))
@@ -482,8 +511,10 @@ def preview_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verify_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the loaded target tables (the preview is in :func:`preview_persons`)."""
-    return jobs.verify_tables(target(spark, folder)).counts
+    """Row counts of the loaded target tables; they and the joined preview are logged."""
+    verification = jobs.verify_tables(target(spark, folder))
+    jobs.report_verification(verification)
+    return verification.counts
 
 
 def plain_sql(name: str) -> str:

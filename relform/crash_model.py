@@ -167,3 +167,19 @@ CRASH_MODEL = Model(
 )
 
 TABLE_NAMES = tuple(CRASH_MODEL.load_order)
+
+# Target columns <- the staging column whose cleaned values they hold. Ids that a build numbers are left out.
+FEEDS = {
+    "genders": {"gen_name": "gender"},
+    "road_users": {"rdu_name": "road_user"},
+    "road_types": {"rdt_name": "road_type"},
+    "areas": dict(zip(CRASH_MODEL.table("areas").natural_key, AREA_COLUMNS)),
+    "crashes": {
+        "cra_id": "crash_id",
+        "cra_year": "crash_year",
+        "cra_month": "crash_month",
+        "cra_speed_limit": "speed_limit",
+        "cra_dayweek": "dayweek",
+    },
+    "persons": {"per_cra_id": "crash_id", "per_age": "age"},
+}

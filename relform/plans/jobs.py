@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +33,13 @@ from relform.plans.normalize import build_model
 from relform.plans.reports import preview, snowflake_join, table_counts
 from relform.session import scratch_path
 from relform.sources.staging import read_parquet, typed_staging, write_parquet
+from relform.sources.table_sets import write_table_set
 from relform.sources.targets import (
-    append_in_order,
     create_tables,
     qualified,
     read_tables,
+    replace_tables,
     target_counts,
-    truncate_tables,
 )
 from relform.sources.workbooks import (
     files_with_issues,
@@ -53,8 +52,6 @@ log = logging.getLogger(__name__)
 
 # How many header problems an error message quotes; the error carries the full set.
 _QUOTED = 20
-# Table writes of one set that run at the same time.
-_WRITERS = 6
 
 
 class HeaderError(ValueError):
@@ -150,25 +147,10 @@ def extract_workbooks(spark: SparkSession, files: DataFrame, staging_path: str)
 # ------------------------------------------------------------------------- normalize
 
 
-def write_table_set(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table to ``folder/<name>``, replacing what was there, and read them back.
-
-    The writes are submitted together from a few threads, so the small
-    dimension writes share the cluster with the fact writes instead of
-    queueing behind them.  Any failed write raises.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
-    with ThreadPoolExecutor(max_workers=min(len(tables), _WRITERS)) as pool:
-        futures = [pool.submit(write_parquet, df, paths[name]) for name, df in tables.items()]
-        for future in futures:
-            future.result()
-    return {name: read_parquet(spark, paths[name]) for name in tables}
-
-
 def normalize_staging(staged: DataFrame, folder: str) -> DataFrame:
-    """Clean staging, build the six model tables and write them under ``folder``.
+    """Clean staging, build the six model tables and write them as the table set at ``folder``.
 
+    An earlier set is replaced as a whole, once all six tables are written.
     Returns ``(table_name, row_count)`` read back from the written tables.
     """
     model = build_model(staged)
@@ -208,20 +190,31 @@ def full_refresh(
     *,
     raise_on_reject: bool = True,
 ) -> LoadResult:
-    """Validate the model tables, then replace the target tables' contents with them.
+    """Write the model tables to a scratch folder, then :func:`load_written` them."""
+    written = write_table_set(built, scratch_path(spark, "load"))
+    return load_written(spark, written, database, model, raise_on_reject=raise_on_reject)
+
+
+def load_written(
+    spark: SparkSession,
+    written: Mapping[str, DataFrame],
+    database: str,
+    model: Model = CRASH_MODEL,
+    *,
+    raise_on_reject: bool = True,
+) -> LoadResult:
+    """Validate written model tables, then replace the target tables' contents with them.
 
-    1. The tables are written once to a scratch folder, so the rows checked
-       are the rows loaded and the load reads no lineage.
-    2. The gate runs every key, NULL, reference, length and range check; any
+    1. The gate runs every key, NULL, reference, length and range check; any
        violation rejects the load before the target is touched.
-    3. Missing target tables are created, all six are emptied (children
-       first) and refilled (parents first), narrowed to the target types.
-    4. The target is read back for its row counts.
+    2. Missing target tables are created. The new rows, narrowed to the target
+       types, are written beside the old ones, parents first, and each target
+       table is then switched to its new rows. Readers never see an empty table.
+    3. The target is read back for its row counts.
 
-    Rerunning after a stop anywhere in step 3 empties and refills again, so
+    Rerunning after a stop anywhere in step 2 writes and switches again, so
     the final target is the same as after an uninterrupted run.
     """
-    written = write_table_set(built, scratch_path(spark, "load"))
     violations = gate_violations(written, model)
     # The gate's summary has at most a few rows per column of the model.
     found = [tuple(r) for r in violations.orderBy("table_name", "column_name", "check").collect()]
@@ -231,9 +224,8 @@ def full_refresh(
             raise LoadRejected(f"load rejected, target unchanged; violations: {found}", violations)
         return LoadResult(False, violations, _existing_counts(spark, database, model))
     create_tables(spark, database, model)
-    truncate_tables(spark, database, model)
     narrowed = {name: narrow_to_target(df, name, model) for name, df in written.items()}
-    append_in_order(spark, narrowed, database, model)
+    replace_tables(spark, narrowed, database, model)
     return LoadResult(True, violations, target_counts(spark, database, model))
 
 
@@ -248,6 +240,12 @@ def verify_tables(tables: Mapping[str, DataFrame], n: int = 10) -> Verification:
     return Verification(table_counts(tables), preview(snowflake_join(tables), "per_id", n))
 
 
+def report_verification(verification: Verification) -> None:
+    """Log the counts and the preview; both are a few rows."""
+    log.info("verified load: %s", [tuple(r) for r in verification.counts.collect()])
+    log.info("first persons: %s", [tuple(r) for r in verification.preview.collect()])
+
+
 def verify_load(spark: SparkSession, database: str, model: Model = CRASH_MODEL) -> Verification:
     """Read the target back: per-table row counts and the joined ten-row preview."""
     for name in model.load_order:
@@ -290,14 +288,10 @@ def refresh_from_workbooks(
         written = write_table_set(built.tables(), model_folder)
     finally:
         built.release()
-    result = full_refresh(spark, written, database, model, raise_on_reject=raise_on_reject)
+    result = load_written(spark, written, database, model, raise_on_reject=raise_on_reject)
     status = "loaded" if result.accepted else "rejected"
     if result.accepted:
-        verification = verify_load(spark, database, model)
-        log.info("verified load: %s", [tuple(r) for r in verification.counts.collect()])
-        log.info("first persons: %s", [tuple(r) for r in verification.preview.collect()])
+        report_verification(verify_load(spark, database, model))
     else:
         log.error("load rejected; target left unchanged")
     return RunResult(status, result.counts, None if result.accepted else result.violations)
-
-

@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relform.crash_model import (
@@ -52,17 +52,22 @@ def clean_time(c="time_text"):
     return slice_text(c, TIME_TEXT_LENGTH)
 
 
+_CLEANERS = {
+    "speed_limit": clean_speed_limit,
+    "road_type": clean_road_type,
+    "remoteness": clean_remoteness,
+    "time_text": clean_time,
+}
+
+
+def cleaned(column: str) -> Column:
+    """A staged column's cleaned value; most columns have no cleaner and stay as they are."""
+    return _CLEANERS[column]() if column in _CLEANERS else F.col(column)
+
+
 def clean_staging(staged: DataFrame) -> DataFrame:
     """All staged rows and columns with the four value cleaners applied."""
-    cleaned = {
-        "speed_limit": clean_speed_limit(),
-        "road_type": clean_road_type(),
-        "remoteness": clean_remoteness(),
-        "time_text": clean_time(),
-    }
-    return staged.select(
-        *[cleaned[c].alias(c) if c in cleaned else F.col(c) for c in staged.columns]
-    )
+    return staged.select(*[cleaned(c).alias(c) for c in staged.columns])
 
 
 def _grouping_id(columns: tuple[str, ...]) -> int:
@@ -209,21 +214,11 @@ def build_dimensions(staged: DataFrame):
         members_of(members, ("road_user",)).select("road_user"), ["road_user"], "rdu_id",
         ["rdu_name"], sizes["road_users"],
     )
-    raw_types = members_of(members, ("road_type",)).select(
-        "road_type", clean_road_type().alias("clean_road_type")
-    )
     road_types = number_members(
-        raw_types.select(F.col("clean_road_type").alias("road_type")).distinct(),
+        members_of(members, ("road_type",)).select(clean_road_type().alias("road_type")).distinct(),
         ["road_type"], "rdt_id", ["rdt_name"], sizes["road_types"],
     )
-    # raw spelling -> id; a NULL label keeps a NULL id, as a plain lookup would
-    road_type_ids = lookup_id(
-        raw_types.where(F.col("road_type").isNotNull()),
-        road_types.table,
-        {"clean_road_type": "rdt_name"},
-        "rdt_id",
-        dim_rows=road_types.rows,
-    ).select("road_type", "rdt_id")
+    road_type_ids = spelling_ids(members, road_types)
     areas = number_members(
         members_of(members, AREA_COLUMNS).select(*AREA_COLUMNS), list(AREA_COLUMNS), "are_id",
         AREA_NAMES, sizes["areas"],
@@ -231,6 +226,21 @@ def build_dimensions(staged: DataFrame):
     return members, genders, road_users, road_types, road_type_ids, areas
 
 
+def spelling_ids(members: DataFrame, road_types: Dimension) -> DataFrame:
+    """Each raw road-type spelling of the members with its id.
+
+    A NULL label has none, so a crash without a road type keeps a NULL id, as a plain lookup would give.
+    """
+    spellings = members_of(members, ("road_type",)).select("road_type", clean_road_type().alias("clean_road_type"))
+    return lookup_id(
+        spellings.where(F.col("road_type").isNotNull()),
+        road_types.table,
+        {"clean_road_type": "rdt_name"},
+        "rdt_id",
+        dim_rows=road_types.rows,
+    ).select("road_type", "rdt_id")
+
+
 CRASH_COLUMNS = (
     "crash_id",
     "state",

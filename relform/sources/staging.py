@@ -42,13 +42,17 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, *, files_schema: str | None = None
+) -> DataFrame:
     """Read a Parquet table; a missing location raises :class:`MissingTableError`.
 
     Columns that ``schema`` declares come first, cast to its types; any others follow as they are.
+    With ``files_schema``, the columns that the files have, a folder without files reads as empty.
     """
     try:
-        df = spark.read.parquet(path)
+        reader = spark.read.schema(files_schema) if files_schema else spark.read
+        df = reader.parquet(path)
         df.schema  # resolve now so a missing path fails here
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):

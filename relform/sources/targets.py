@@ -10,6 +10,7 @@ never sees an orphan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,30 @@ def append_in_order(
         )
 
 
+def replace_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], database: str, model: Model
+) -> None:
+    """Give existing target tables new contents, without a time in which they are empty.
+
+    The rows go to new tables of the same columns, parents first, where Spark enforces declared text
+    lengths. When all are written, each target table is pointed at its new files. The old files stay
+    for readers that began before; the database's owner may delete them later.
+    """
+    run = uuid.uuid4().hex
+    base = spark.catalog.getDatabase(database).locationUri.rstrip("/").replace("'", "\\'")
+    beside = {name: qualified(database, f"{name}_{run}") for name in model.load_order if name in tables}
+    try:
+        for name, table in beside.items():
+            spark.sql(f"CREATE TABLE {table} LIKE {qualified(database, name)} LOCATION '{base}/load-{run}/{name}'")
+            tables[name].select(*model.table(name).column_names).write.insertInto(table)
+        for name in beside:
+            spark.sql(f"ALTER TABLE {qualified(database, name)} SET LOCATION '{base}/load-{run}/{name}'")
+            spark.catalog.refreshTable(qualified(database, name))
+    finally:
+        for table in beside.values():
+            spark.sql(f"DROP TABLE IF EXISTS {table}")  # it has a location of its own, so its files stay
+
+
 def jdbc_append(
     tables: Mapping[str, DataFrame],
     url: str,

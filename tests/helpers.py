@@ -1,9 +1,19 @@
-"""Helpers shared by the tests: order-insensitive row comparison."""
+"""Helpers shared by the tests: made-up staging rows and order-insensitive comparison."""
 
 from __future__ import annotations
 
 import math
 
+from relform.crash_model import STAGING_SCHEMA
+
+_USUAL = dict(crash_type="Multiple", heavy_vehicle="-9", time_text="nan")
+
+
+def staged_row(src_file, src_row, **values):
+    """A staging row made up for a test; columns that are not given are NULL or as usual."""
+    row = _USUAL | values | {"src_file": src_file, "src_row": src_row}
+    return tuple(row.get(f.name) for f in STAGING_SCHEMA.fields)
+
 
 def normalize(value):
     if isinstance(value, float):

@@ -1,4 +1,4 @@
-"""The four-row casualty fixture through the whole model, checked table by table."""
+"""A few casualty rows through the whole model, checked table by table."""
 
 from __future__ import annotations
 
@@ -8,36 +8,31 @@ from relform.crash_model import STAGING_SCHEMA
 from relform.plans.normalize import build_model, clean_staging
 from relform.plans.reports import area_coverage, resent_rows, snowflake_join, split_keys
 
+from helpers import staged_row
+
 
 def fixture_rows():
-    # made-up casualty rows for the test
-    tas = dict(state="TAS", remoteness="Outer Regional", crash_year=2014)
-    first = dict(tas, crash_id=70, sa4_name="West and North West", lga_name="Burnie (C)", crash_month=8,
-                 dayweek="Saturday", time_text="17:05:30")
-    rows = [
-        dict(first, gender="Female", age=51, road_user="Motorcycle Rider", road_type="NATIONAL OR STATE HIGHWAY",
-             speed_limit="100.0"),
-        dict(first, gender="Unspecified", age=9, road_user="Passenger", road_type="sub-arterial road",
-             speed_limit="-9"),
-        dict(crash_id=12, gender="Male", age=77, road_user="Pedestrian", road_type="Sub-arterial Road",
-             speed_limit="nan", state="WST", remoteness="não registrado", sa4_name="Bunbury", lga_name="Harvey (S)",
-             crash_year=1999, crash_month=1, dayweek="Tuesday", time_text="nan"),
-        dict(tas, crash_id=95, gender="Male", age=18, road_user="Passenger", road_type="sub-arterial road",
-             speed_limit=" 50", sa4_name="Hobart", lga_name="Clarence (C)", crash_month=12, dayweek="Wednesday",
-             time_text="06:40:00"),
+    # Made up for the test: the first row of crash 31 has NULLs and disagrees with the second, areas
+    # differ by a NULL only, and the placeholder crash 0 is in both files.
+    cairns = dict(crash_id=31, state="QLD", sa4_name="Cairns", lga_name="Cairns (R)", crash_year=2021, crash_month=3, dayweek="Monday")
+    west = dict(crash_id=0, state="VIC", remoteness="Major Cities", sa4_name="Melbourne - West", road_type="Undetermined")
+    first, second = "inbox/2022-06/b.xlsx", "inbox/2022-07/a.xlsx"
+    return [
+        staged_row(second, 3, **dict(cairns, crash_id=8, crash_year=2022, crash_month=2, dayweek="Thursday"), road_type="busway",
+                   speed_limit=" 50.5", gender="Female", age=67, road_user="Driver"),
+        staged_row(first, 2, **cairns, road_type="LOCAL ROAD", speed_limit="<40", gender="Male", age=44, road_user="Driver"),
+        staged_row(first, 3, **cairns, remoteness="não registrado", road_type="collector road", speed_limit="60", gender="Female",
+                   age=41, road_user="Passenger"),
+        staged_row(second, 2, **west, lga_name="Wyndham (C)", speed_limit="80", crash_year=2022, crash_month=1, dayweek="Sunday",
+                   gender="Unspecified", age=-9, road_user="Pedestrian"),
+        staged_row(first, 4, **west, speed_limit="1e2", crash_year=2021, crash_month=5, dayweek="Friday", time_text="23:59:30",
+                   gender="Male", age=23, road_user="Cyclist"),
     ]
-    base = dict(crash_type="Multiple", heavy_vehicle="-9")
-    out = []
-    for i, r in enumerate(rows):
-        r = {**base, **r, "src_file": "inbox/2020-01/a.xlsx", "src_row": i + 2}
-        out.append(tuple(r[f.name] for f in STAGING_SCHEMA.fields))
-    return out
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    staged = spark.createDataFrame(fixture_rows(), STAGING_SCHEMA)
-    return build_model(staged)
+    return build_model(spark.createDataFrame(fixture_rows(), STAGING_SCHEMA))
 
 
 def rows(df):
@@ -46,32 +41,34 @@ def rows(df):
 
 def test_cleaned(spark):
     staged = spark.createDataFrame(fixture_rows(), STAGING_SCHEMA)
-    got = clean_staging(staged).select("speed_limit", "road_type", "remoteness", "time_text").orderBy("src_row")
+    got = clean_staging(staged).select("speed_limit", "road_type", "remoteness", "time_text").orderBy("src_file", "src_row")
     assert rows(got) == [
-        (100.0, "National Or State Highway", "Outer Regional", "17:05"),
-        (-9.0, "Sub-Arterial Road", "Outer Regional", "17:05"),
-        (None, "Sub-Arterial Road", "Not Registered", "nan"),
-        (50.0, "Sub-Arterial Road", "Outer Regional", "06:40"),
+        (None, "Local Road", None, "nan"),
+        (60.0, "Collector Road", "Not Registered", "nan"),
+        (100.0, "Undetermined", "Major Cities", "23:59"),
+        (80.0, "Undetermined", "Major Cities", "nan"),
+        (50.5, "Busway", None, "nan"),
     ]
 
 
 def test_dimensions(model):
     assert rows(model.genders.table.orderBy("gen_id")) == [(1, "Female"), (2, "Male"), (3, "Unspecified")]
-    assert rows(model.road_users.table.orderBy("rdu_id")) == [(1, "Motorcycle Rider"), (2, "Passenger"), (3, "Pedestrian")]
-    assert rows(model.road_types.table.orderBy("rdt_id")) == [(1, "National Or State Highway"), (2, "Sub-Arterial Road")]
+    assert rows(model.road_users.table.orderBy("rdu_id")) == [(1, "Cyclist"), (2, "Driver"), (3, "Passenger"), (4, "Pedestrian")]
+    assert rows(model.road_types.table.orderBy("rdt_id")) == [(1, "Busway"), (2, "Collector Road"), (3, "Local Road"), (4, "Undetermined")]
     assert rows(model.areas.table.orderBy("are_id")) == [
-        (1, "TAS", "Outer Regional", "Hobart", "Clarence (C)"),
-        (2, "TAS", "Outer Regional", "West and North West", "Burnie (C)"),
-        (3, "WST", "Not Registered", "Bunbury", "Harvey (S)"),
+        (1, "QLD", "Not Registered", "Cairns", "Cairns (R)"),
+        (2, "QLD", None, "Cairns", "Cairns (R)"),
+        (3, "VIC", "Major Cities", "Melbourne - West", "Wyndham (C)"),
+        (4, "VIC", "Major Cities", "Melbourne - West", None),
     ]
     assert model.genders.table.columns == ["gen_id", "gen_name"]
 
 
 def test_crashes_keep_first_row(model):
     assert rows(model.crashes.orderBy("cra_id")) == [
-        (12, 3, 2, 1999, 1, None, "Tuesday"),
-        (70, 2, 1, 2014, 8, 100.0, "Saturday"),
-        (95, 1, 2, 2014, 12, 50.0, "Wednesday"),
+        (0, 4, 4, 2021, 5, 100.0, "Friday"),
+        (8, 2, 1, 2022, 2, 50.5, "Thursday"),
+        (31, 2, 3, 2021, 3, None, "Monday"),
     ]
     assert model.crashes.columns == [
         "cra_id", "cra_are_id", "cra_rdt_id", "cra_year", "cra_month", "cra_speed_limit", "cra_dayweek"
@@ -80,23 +77,24 @@ def test_crashes_keep_first_row(model):
 
 def test_persons(model):
     assert rows(model.persons.orderBy("per_id")) == [
-        (1, 1, 1, 70, 51), (2, 2, 3, 70, 9), (3, 3, 2, 12, 77), (4, 2, 2, 95, 18)
+        (1, 2, 2, 31, 44), (2, 3, 1, 31, 41), (3, 1, 2, 0, 23), (4, 4, 3, 0, -9), (5, 2, 1, 8, 67)
     ]
 
 
 def test_snowflake_join(model):
     got = rows(snowflake_join(model.tables()).orderBy("per_id"))
     assert got == [
-        (1, "Female", "Motorcycle Rider", 2014, 8, "National Or State Highway", "TAS"),
-        (2, "Unspecified", "Passenger", 2014, 8, "National Or State Highway", "TAS"),
-        (3, "Male", "Pedestrian", 1999, 1, "Sub-Arterial Road", "WST"),
-        (4, "Male", "Passenger", 2014, 12, "Sub-Arterial Road", "TAS"),
+        (1, "Male", "Driver", 2021, 3, "Local Road", "QLD"),
+        (2, "Female", "Passenger", 2021, 3, "Local Road", "QLD"),
+        (3, "Male", "Cyclist", 2021, 5, "Undetermined", "VIC"),
+        (4, "Unspecified", "Pedestrian", 2021, 5, "Undetermined", "VIC"),
+        (5, "Female", "Driver", 2022, 2, "Busway", "QLD"),
     ]
 
 
 def test_area_coverage(model):
     got = area_coverage(model.areas.table, model.crashes, model.persons)
-    assert sorted(rows(got)) == [("TAS", "Outer Regional", 2, 3), ("WST", "Not Registered", 1, 1)]
+    assert set(rows(got)) == {("QLD", None, 2, 3), ("QLD", "Not Registered", 0, 0), ("VIC", "Major Cities", 1, 2)}
 
 
 def test_deliveries(spark):

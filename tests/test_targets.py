@@ -41,14 +41,26 @@ def test_create_is_idempotent_and_typed(spark, database):
 def test_full_refresh_loads_and_reruns_to_the_same_target(spark, database):
     first = jobs.full_refresh(spark, golden_model(spark), database, CRASH_MODEL)
     assert first.accepted
-    expected = {"genders": 3, "road_users": 3, "road_types": 2, "areas": 3, "crashes": 3, "persons": 4}
+    expected = {"genders": 3, "road_users": 4, "road_types": 4, "areas": 4, "crashes": 3, "persons": 5}
     assert counts(spark, database) == expected
     snapshot = sorted(map(tuple, spark.table(targets.qualified(database, "persons")).collect()))
     jobs.full_refresh(spark, golden_model(spark), database, CRASH_MODEL)
     assert counts(spark, database) == expected
     assert sorted(map(tuple, spark.table(targets.qualified(database, "persons")).collect())) == snapshot
     crashes = sorted(map(tuple, spark.table(targets.qualified(database, "crashes")).collect()))
-    assert crashes[1] == (70, 2, 1, 2014, 8, 100, "Saturday")
+    assert crashes[1] == (8, 2, 1, 2022, 2, 51, "Thursday")
+
+
+def test_readers_keep_the_old_rows_while_new_ones_load(spark, database):
+    jobs.full_refresh(spark, golden_model(spark), database, CRASH_MODEL)
+    reader = spark.table(targets.qualified(database, "persons"))
+    assert reader.count() == 5
+    fewer = golden_model(spark)
+    fewer["persons"] = fewer["persons"].where("per_id < 3")
+    jobs.full_refresh(spark, fewer, database, CRASH_MODEL)
+    assert reader.count() == 5
+    assert counts(spark, database)["persons"] == 2
+    assert {t.name for t in spark.catalog.listTables(database)} == set(CRASH_MODEL.load_order)
 
 
 def test_rejected_load_leaves_target_unchanged(spark, database):
@@ -61,7 +73,7 @@ def test_rejected_load_leaves_target_unchanged(spark, database):
     assert counts(spark, database) == before
     result = jobs.full_refresh(spark, bad, database, CRASH_MODEL, raise_on_reject=False)
     assert not result.accepted
-    assert {tuple(r) for r in result.violations.collect()} == {("persons", "per_age", "range", 4)}
+    assert {tuple(r) for r in result.violations.collect()} == {("persons", "per_age", "range", 5)}
 
 
 def test_truncate_and_append_by_name(spark, database):
@@ -80,5 +92,5 @@ def test_truncate_and_append_by_name(spark, database):
 def test_verify_reports_counts_and_preview(spark, database):
     jobs.full_refresh(spark, golden_model(spark), database, CRASH_MODEL)
     v = jobs.verify_load(spark, database, CRASH_MODEL)
-    assert {r["table_name"]: r["row_count"] for r in v.counts.collect()}["persons"] == 4
-    assert [r["per_id"] for r in v.preview.collect()] == [1, 2, 3, 4]
+    assert {r["table_name"]: r["row_count"] for r in v.counts.collect()}["persons"] == 5
+    assert [r["per_id"] for r in v.preview.collect()] == [1, 2, 3, 4, 5]
