@@ -15,7 +15,7 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="relform", description="Refresh the crash model from landed workbooks.")
     parser.add_argument("landing", help="folder of .xlsx files")
     parser.add_argument("staging", help="path of the staging table")
-    parser.add_argument("model", help="folder of the six model tables")
+    parser.add_argument("model", help="folder of the table set that the six model tables make up")
     parser.add_argument("database", help="target database in the session's catalog")
     args = parser.parse_args()
     spark = configure(SparkSession.builder.appName("relform")).getOrCreate()
