@@ -31,6 +31,8 @@ from relform.plans.normalize import (
     spelling_ids,
 )
 from relform.plans.reports import table_counts
+from relform.session import scratch_path
+from relform.sources.staging import read_parquet, write_parquet
 from relform.sources.table_sets import append_table_set, read_table_set, write_table_set
 
 DIMENSIONS = ("genders", "road_users", "road_types", "areas")
@@ -41,7 +43,7 @@ def with_reasons(staged: DataFrame, model: Model = CRASH_MODEL) -> DataFrame:
     """Add ``reasons``: every target column and rule (table_name, column_name, check) that a row breaks.
 
     Each staged value is judged for itself, also where the crash would take that column from
-    another row. The rules are column expressions, evaluated as the rows are read.
+    another row.
     """
     broken = [
         F.when(fault, F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), F.lit(check).alias("check")))
@@ -53,8 +55,13 @@ def with_reasons(staged: DataFrame, model: Model = CRASH_MODEL) -> DataFrame:
 
 
 def split_staged(staged: DataFrame, model: Model = CRASH_MODEL) -> tuple[DataFrame, DataFrame]:
-    """(rows that the target can hold, bad rows with their reasons)."""
-    judged = with_reasons(staged, model)
+    """(rows that the target can hold, bad rows with their reasons).
+
+    A load reads its rows several times, so they are judged once, into a scratch table.
+    """
+    path = scratch_path(staged.sparkSession, "judged")
+    write_parquet(with_reasons(staged, model), path)
+    judged = read_parquet(staged.sparkSession, path)
     bad = F.size(REASONS) > 0
     return judged.where(~bad).drop(REASONS), judged.where(bad)
 
