@@ -108,6 +108,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     """(id, n, set_id, bands, signature) per document; the last three are NULL for empty sets."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        PieceCache.clear_all(but=_word_hashes)
         for batch in batches:
             sizes, sets, bands, signatures = [], [], [], []
             for text in batch["text"].to_pylist():

@@ -21,10 +21,11 @@ class PieceCache(dict):
         self._all[id(self)] = self
 
     @classmethod
-    def clear_all(cls) -> None:
-        """Empty every cache of this process, for a worker that goes on with another operator."""
+    def clear_all(cls, but: PieceCache | None = None) -> None:
+        """Empty every other cache of this process, for a worker that goes on with another operator."""
         for cache in list(cls._all.values()):
-            cache.clear()
+            if cache is not but:
+                cache.clear()
 
     def __missing__(self, piece: str):
         if len(self) >= self._size:
