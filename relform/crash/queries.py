@@ -29,7 +29,7 @@ from relform.crash_model import (
 from relform.operators import checks
 from relform.operators.lookups import lookup_id
 from relform.operators.ordering import sequential_ids
-from relform.plans import changes, deliveries, jobs, reports
+from relform.plans import changes, deliveries, history, jobs, repair, reports
 from relform.plans.normalize import (
     AREA_NAMES,
     build_dimensions,
@@ -45,10 +45,16 @@ from relform.session import scratch_path
 from relform.sources import table_sets
 from relform.sources.staging import read_parquet, with_source_order, write_parquet
 from relform.sources.workbooks import header_columns, workbook_cells, workbook_headers, workbook_row_counts
+from relform.streaming import crash_summary
 
 SQL_DIR = Path(__file__).parent
 LABELS = ("gender", "road_user", "road_type")
 
+# Published casualty counts: grouping columns, those given up for larger groups, and the least group.
+PUBLISHED_COLUMNS = ("crash_year", "state", "road_user", "gender", "age_from", "lga_name")
+PUBLISHED_IF_LARGE = ("lga_name", "age_from", "gender")
+SMALLEST_PUBLISHED = 5
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -412,6 +418,26 @@ def casualty_trend_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.casualty_trend(remove_resent_rows(spark, folder))
 
 
+def publish_safe_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Casualty counts in as much detail as groups of at least five people allow; ages by decade."""
+    casualties = reports.without_resent(staging(spark, folder), SOURCE_ORDER)
+    decade = F.when(F.col("age") >= 0, F.col("age") - F.col("age") % 10)
+    people = casualties.withColumn("age_from", decade)
+    return reports.safe_counts(people, PUBLISHED_COLUMNS, PUBLISHED_IF_LARGE, SMALLEST_PUBLISHED)
+
+
+def crash_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each crash's attributes, with its deliveries, and read them back."""
+    versions = {"crash_history": history.crash_versions(staging(spark, folder))}
+    return table_sets.write_table_set(versions, scratch_path(spark, "history"))["crash_history"]
+
+
+def live_crash_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per crash, from staging read as a stream."""
+    arriving = crash_summary.follow_staging(spark, table_path(folder, "crash_people"))
+    return crash_summary.update_summary(arriving, scratch_path(spark, "live-summary"))
+
+
 def unreferenced_members(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension members of the built model that no crash or person references."""
     model = build_model(staging(spark, folder))
@@ -495,6 +521,19 @@ def merge_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def correct_area_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the delivery with misspelt council names corrected, and list its unknown names."""
+    delivery = read_parquet(spark, table_path(folder, "crash_delivery"), STAGING_SCHEMA)
+    report, corrected = deliveries.correct_area_names(delivery, target(spark, folder)["areas"])
+    write_parquet(corrected, scratch_path(spark, "corrected-delivery"))
+    return report
+
+
+def repair_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the target tables without rows that break a key, reference or length, and list those."""
+    return repair.repair_tables(target(spark, folder), CRASH_MODEL, scratch_path(spark, "repaired"))
+
+
 def refresh_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes that a full refresh from staging would add, remove or change in the loaded target."""
     return changes.refresh_changes(staging(spark, folder), target(spark, folder))

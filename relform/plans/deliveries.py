@@ -20,6 +20,7 @@ from relform.model import Model
 from relform.operators.checks import column_faults
 from relform.operators.ordering import sorted_positions
 from relform.operators.sizes import broadcast_if_small
+from relform.operators.spelling import nearest_names
 from relform.plans.jobs import full_refresh
 from relform.plans.normalize import (
     Dimension,
@@ -134,6 +135,29 @@ def merge_dimensions(
     return merged, members
 
 
+# ------------------------------------------------------------------- misspelt councils
+
+
+def correct_area_names(staged: DataFrame, areas: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(council names that are new in their state, the delivery with the misspelt ones corrected).
+
+    The first table has a row per ``(state, lga_name)`` without an equal row in the loaded
+    ``areas``, with ``n_rows`` of the delivery and the ``distance`` and ``suggestion`` of
+    :func:`relform.operators.spelling.nearest_names`. Names without a suggestion stay as they are.
+    """
+    known = areas.select(F.col("are_state").alias("state"), F.col("are_national_lga_name_2017").alias("lga_name"))
+    named = staged.where(F.col("lga_name").isNotNull()).groupBy("state", "lga_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    new = named.join(known, ["state", "lga_name"], "left_anti").checkpoint()
+    report = nearest_names(new, known, "state", "lga_name").checkpoint()
+    slips = report.where(F.col("suggestion").isNotNull()).select(
+        F.col("state").alias("__rf_state"), F.col("lga_name").alias("__rf_name"), F.col("suggestion").alias("__rf_suggestion")
+    )
+    same = (F.col("state") == F.col("__rf_state")) & (F.col("lga_name") == F.col("__rf_name"))
+    joined = staged.join(broadcast_if_small(slips), same, "left")
+    name = F.coalesce("__rf_suggestion", "lga_name")
+    return report, joined.select(*[name.alias(c) if c == "lga_name" else F.col(c) for c in staged.columns])
+
+
 # ------------------------------------------------------------------ adding a delivery
 
 

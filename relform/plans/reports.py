@@ -161,7 +161,8 @@ def delivery(src_file: Column) -> Column:
     return F.regexp_extract(src_file, r"(?:^|/)(\d{4}-\d{2})/", 1)
 
 
-def _named(value: Column) -> Column:
+def named_delivery(value: Column) -> Column:
+    """A delivery as reported: NULL where a source path has none."""
     return F.when(value != "", value)
 
 
@@ -208,7 +209,7 @@ def resent_rows(staged: DataFrame, position: Sequence[str]) -> DataFrame:
             F.sum(F.col("n_rows") - F.col("n_places")).alias("n_copies"),
             F.sum("resent").cast("bigint").alias("n_resent"),
         )
-        .withColumn("delivery", _named(F.col("delivery")))
+        .withColumn("delivery", named_delivery(F.col("delivery")))
     )
 
 
@@ -216,7 +217,7 @@ def split_keys(staged: DataFrame, key: str) -> DataFrame:
     """(key, first_delivery, last_delivery, n_deliveries) of keys whose rows span several deliveries."""
     seen = staged.select(key, delivery(F.col("src_file")).alias("delivery")).distinct()
     spans = seen.groupBy(key).agg(
-        _named(F.min("delivery")).alias("first_delivery"), F.max("delivery").alias("last_delivery"),
+        named_delivery(F.min("delivery")).alias("first_delivery"), F.max("delivery").alias("last_delivery"),
         F.count(F.lit(1)).alias("n_deliveries"),
     )
     return spans.where("n_deliveries > 1")
@@ -255,3 +256,23 @@ def casualty_trend(casualties: DataFrame) -> DataFrame:
         "crash_year", "state", "road_user", "n_persons", "n_crashes",
         F.when(F.col("crash_year") > first_year, F.col("n_persons") - F.col("before")).alias("change"),
     )
+
+
+def safe_counts(people: DataFrame, columns: Sequence[str], optional: Sequence[str], smallest: int) -> DataFrame:
+    """Counts in as much detail as possible, no group being smaller than ``smallest``.
+
+    People are grouped by all ``columns`` first. Groups that are large enough are published with
+    ``detail`` 1; the people of the others are grouped again without the first of the ``optional``
+    columns (``detail`` 2), then without the second too, and so on. People in groups that stay too
+    small are left out. NULL is a value of its own; columns left out of a group are NULL as well.
+    """
+    left = people.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_persons")).checkpoint()
+    kept, published = list(columns), []
+    for detail, dropped in enumerate([None, *optional], start=1):
+        if dropped:
+            kept.remove(dropped)
+            left = left.groupBy(*kept).agg(F.sum("n_persons").alias("n_persons"))
+        shown = [F.col(c) if c in kept else F.lit(None).cast(people.schema[c].dataType).alias(c) for c in columns]
+        published.append(left.where(F.col("n_persons") >= smallest).select(F.lit(detail).alias("detail"), *shown, "n_persons"))
+        left = left.where(F.col("n_persons") < smallest)
+    return reduce(DataFrame.unionByName, published)
