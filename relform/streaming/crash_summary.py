@@ -54,7 +54,9 @@ def summarize_crashes(staged: DataFrame) -> DataFrame:
 def follow_staging(spark: SparkSession, path: str, *, files_per_batch: int = 1000) -> DataFrame:
     """The staging table at ``path`` as a stream of its files, those that arrive later included."""
     columns = read_parquet(spark, path).schema
-    return spark.readStream.schema(columns).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    # Spark streams a plain path only if it is a folder; as a pattern it may also be a single file.
+    return spark.readStream.schema(columns).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}}}")
 
 
 def _write_batch(changed: DataFrame, batch: int, folder: str) -> None:
