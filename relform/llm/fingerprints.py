@@ -92,17 +92,40 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     return low
 
 
+#: The first value of each cell; a cell is a range of 32-bit values.
+_EDGES = (np.arange(CELLS, dtype=np.uint64) * np.uint64((1 << 32) // CELLS)).astype(np.uint32)
+_NOTHING = np.uint64(1 << 32)
+
+
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """A value of its own for each repeat in sorted ``values``, sorted, by its number.
+
+    So a sketch also tells how often a span occurs, as it must for texts that repeat a lot.
+    """
+    at = np.flatnonzero(values[1:] == values[:-1]) + 1
+    places = np.arange(len(at), dtype=np.int64)
+    starts = np.append(True, at[1:] != at[:-1] + 1)[: len(at)]
+    number = (places - np.maximum.accumulate(np.where(starts, places, 0)) + 1).astype(np.uint64)
+    mixed = (values[at] + (number << np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return np.sort(((mixed ^ (mixed >> _SHIFT)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32))
+
+
+def _least(values: np.ndarray) -> np.ndarray:
+    """The least of the sorted values in each cell; ``_NOTHING`` in an empty one."""
+    first = np.searchsorted(values, _EDGES)
+    ends = np.append(first[1:], len(values))
+    return np.where(first < ends, np.append(values, np.uint32(0))[first].astype(np.uint64), _NOTHING)
+
+
 def fingerprint_text(hashes: PrefixHashes) -> str:
     """Length, whole hash and sketch in hexadecimal, always of the same width."""
     spans = np.concatenate([hashes.spans(k) + np.uint64(k << 32) for k in SPANS])
     mixed = (spans * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
     mixed = np.sort((mixed * np.uint64(0x85EBCA6B)).astype(np.uint32))
-    # The least value of each cell; a cell is a range of values. 0xFFFF marks an empty one.
-    edges = np.arange(CELLS, dtype=np.uint64) * np.uint64((1 << 32) // CELLS)
-    first = np.searchsorted(mixed, edges.astype(np.uint32))
-    ends = np.append(first[1:], len(mixed))
-    least = mixed[np.minimum(first, max(len(mixed) - 1, 0))] if len(mixed) else np.zeros(CELLS, np.uint32)
-    cells = np.where(first < ends, (least * np.uint32(0xC2B2AE35) >> np.uint32(16)) % np.uint32(0xFFFF), 0xFFFF)
+    least = np.minimum(_least(mixed), _least(_repeats(mixed)))
+    # 0xFFFF marks an empty cell.
+    short = (least.astype(np.uint32) * np.uint32(0xC2B2AE35) >> np.uint32(16)) % np.uint32(0xFFFF)
+    cells = np.where(least < _NOTHING, short, 0xFFFF)
     return f"{hashes.size:010x}{hashes.whole():016x}" + cells.astype(">u2").tobytes().hex()
 
 

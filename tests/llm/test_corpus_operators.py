@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -94,6 +95,26 @@ def test_a_damaged_record_is_refused():
         token_files.read_frame(memoryview(data), 0)
 
 
+def test_likeness_is_near_the_share_of_spans_in_common(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(4000)]
+    texts = {"repeats": "x" * 5000, "lines": "one line again and again\n" * 300, "prose": " ".join(words[:1500])}
+    other = " ".join(words[2000:])
+
+    def spans(text):
+        return Counter((k, text[i : i + k]) for k in fingerprints.SPANS for i in range(len(text) - k + 1))
+
+    pairs = [(name, t, t[: len(t) * 3 // 4] + other[: len(t) // 4]) for name, t in texts.items()]
+    pairs += [("unlike", texts["repeats"], other), ("empty", "", other), ("same", other, other), ("short", "ab", "ab")]
+    df = spark.createDataFrame(pairs, "name string, a string, b string")
+    near = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
+    got = {r["name"]: r["x"] for r in df.select("name", near.alias("x")).collect()}
+    for name, a, b in pairs:
+        x, y = spans(a), spans(b)
+        exact = 2 * (x & y).total() / max(x.total() + y.total(), 1) if a != b else 1.0
+        assert abs(got[name] - exact) < 0.2, (name, got[name], exact)
+
+
 def test_fingerprints(spark, odd):
     a, b = "the quick brown fox jumps over the lazy dog " * 9, "the quick brown fox jumps over the lazy cat " * 9
     x, y = fingerprints.PrefixHashes(a), fingerprints.PrefixHashes(b)
