@@ -23,6 +23,7 @@ import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 # Cell texts that mean "no value", as a spreadsheet reader treats them.
 MISSING_TOKENS = frozenset(["", "N/A", "NA", "NULL", "None", "nan"])
@@ -46,10 +47,10 @@ class WorkbookError(ValueError):
 
 @dataclass
 class Sheet:
-    """Header cells (position -> text) and data rows (row number, position -> text or None)."""
+    """Header cells (position -> text) and, to read once, data rows (row number, position -> text or None)."""
 
     headers: dict[int, str]
-    rows: list[tuple[int, dict[int, str | None]]]
+    rows: Iterator[tuple[int, dict[int, str | None]]]
 
 
 def column_position(letters: str) -> int:
@@ -258,8 +259,11 @@ def iter_first_sheet(
         next_row = 1
         time_positions: set[int] = set()
         with pkg.open(sheet_path) as stream:
-            for _, elem in ET.iterparse(stream, events=("end",)):
-                if elem.tag != f"{_MAIN}row":
+            sheet_data = None
+            for event, elem in ET.iterparse(stream, events=("start", "end")):
+                if event == "start" and elem.tag == f"{_MAIN}sheetData":
+                    sheet_data = elem
+                if event == "start" or elem.tag != f"{_MAIN}row":
                     continue
                 row_number = int(elem.get("r", next_row))
                 next_row = row_number + 1
@@ -281,7 +285,7 @@ def iter_first_sheet(
                     )
                     any_cell = any_cell or held
                     values[position] = text
-                elem.clear()
+                (elem if sheet_data is None else sheet_data).clear()
                 if row_number == 1 and time_headers:
                     time_positions = {p for p, v in values.items() if v in time_headers}
                 yield row_number, values, any_cell
@@ -294,15 +298,15 @@ def iter_first_sheet(
 
 
 def read_first_sheet(content: bytes, time_headers: frozenset[str] = frozenset()) -> Sheet:
-    """Headers of row 1 and every later row that holds at least one cell."""
+    """Headers of row 1 and, read as they are asked for, the later rows that hold at least one cell."""
+    found = iter_first_sheet(content, time_headers=time_headers)
+    first = next(found, None)
     headers: dict[int, str] = {}
-    rows: list[tuple[int, dict[int, str | None]]] = []
-    for row_number, values, any_cell in iter_first_sheet(content, time_headers=time_headers):
-        if row_number == 1:
-            headers = {p: v for p, v in values.items() if v is not None}
-        elif any_cell:
-            rows.append((row_number, values))
-    return Sheet(headers, rows)
+    if first is not None and first[0] == 1:
+        headers = {p: v for p, v in first[1].items() if v is not None}
+    elif first is not None:
+        found = chain([first], found)
+    return Sheet(headers, ((row_number, values) for row_number, values, any_cell in found if any_cell))
 
 
 def read_headers(content: bytes) -> dict[int, str]:

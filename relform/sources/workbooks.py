@@ -2,17 +2,18 @@
 
 The landed files arrive as a listing with one row per file (path and
 bytes, the layout of Spark's ``binaryFile`` source).  A workbook cannot be
-split, so the work scales with the number of files: the listing is
-hash-partitioned on the path so files spread evenly over tasks, and each
-task hands its files to :mod:`relform.sources.workbook_cells` through
-``mapInArrow`` (Arrow batches, no per-row Python UDF).  Everything after
-decoding -- typing, header checks, counts -- is plain DataFrame work.
+split, so the work scales with the number of files.  Each task reads its
+share of the landed files itself and hands them to
+:mod:`relform.sources.workbook_cells` through ``mapInArrow`` (Arrow batches,
+no per-row Python UDF), which gives rows back as it reads them.  Everything
+after decoding -- typing, header checks, counts -- is plain DataFrame work.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,18 +50,21 @@ def read_landed_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> D
     )
 
 
-def spread_files(files: DataFrame, n_files: int | None = None) -> DataFrame:
-    """Keep path and bytes and hash-partition them so each task decodes a few files.
+def spread_files(files: DataFrame) -> DataFrame:
+    """Path and bytes of the files, in enough partitions to keep all cores decoding.
 
-    A listing read from Parquet lands in few partitions (file bytes are
-    small next to a row group), which would put every decode in one or two
-    tasks.  Counting only the path column is a cheap metadata-sized job.
+    Spark already spreads the files of a landed folder, so they are decoded where they are read.
+    Only a table that holds many files' bytes in few row groups is dealt anew, by path.
     """
     listing = files.select(F.col("path").cast("string"), F.col("content"))
-    if n_files is None:
-        n_files = listing.select("path").count()
     parallelism = listing.sparkSession.sparkContext.defaultParallelism
-    n = max(1, min(n_files, max(parallelism, -(-n_files // FILES_PER_TASK))))
+    partitions = listing.rdd.getNumPartitions()
+    if partitions >= parallelism:
+        return listing
+    n_files = listing.select("path").count()
+    if partitions >= n_files:
+        return listing
+    n = min(n_files, max(parallelism, -(-n_files // FILES_PER_TASK)))
     return listing.repartition(n, "path")
 
 
@@ -90,8 +94,13 @@ def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
             yield path, content
 
 
-def _decode_error(path: str, exc: Exception) -> Exception:
-    return wc.WorkbookError(f"{path}: not a readable workbook ({exc})")
+@contextmanager
+def _naming(path: str) -> Iterator[None]:
+    """Say which file it was if decoding fails."""
+    try:
+        yield
+    except wc.WorkbookError as exc:
+        raise wc.WorkbookError(f"{path}: not a readable workbook ({exc})") from exc
 
 
 CELL_SCHEMA = T.StructType(
@@ -126,15 +135,13 @@ def workbook_cells(files: DataFrame) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for path, content in _files(batches):
-                try:
+                with _naming(path):
                     sheet = wc.read_first_sheet(content)
-                except wc.WorkbookError as exc:
-                    raise _decode_error(path, exc) from exc
-                for row_number, values in sheet.rows:
-                    for position in sorted(values):
-                        value = values[position]
-                        if value is not None:
-                            yield (path, row_number, position, sheet.headers.get(position), value)
+                    for row_number, values in sheet.rows:
+                        for position in sorted(values):
+                            value = values[position]
+                            if value is not None:
+                                yield (path, row_number, position, sheet.headers.get(position), value)
 
         yield from _batches(arrow_schema, rows())
 
@@ -162,12 +169,10 @@ def workbook_headers(files: DataFrame) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for path, content in _files(batches):
-                try:
+                with _naming(path):
                     headers = wc.read_headers(content)
-                except wc.WorkbookError as exc:
-                    raise _decode_error(path, exc) from exc
-                for position in sorted(headers):
-                    yield (path, position, headers[position])
+                    for position in sorted(headers):
+                        yield (path, position, headers[position])
 
         yield from _batches(arrow_schema, rows())
 
@@ -189,15 +194,13 @@ def workbook_row_counts(files: DataFrame) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for path, content in _files(batches):
-                try:
+                with _naming(path):
                     n = sum(
                         1
                         for row_number, _, any_cell in wc.iter_first_sheet(content)
                         if row_number > 1 and any_cell
                     )
-                except wc.WorkbookError as exc:
-                    raise _decode_error(path, exc) from exc
-                yield (path, n)
+                    yield (path, n)
 
         yield from _batches(arrow_schema, rows())
 
@@ -287,18 +290,16 @@ def workbook_rows(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for path, content in _files(batches):
-                try:
+                with _naming(path):
                     sheet = wc.read_first_sheet(content, times)
-                except wc.WorkbookError as exc:
-                    raise _decode_error(path, exc) from exc
-                slots, _ = sheet_columns(sheet.headers, known, index)
-                for row_number, values in sheet.rows:
-                    out: list = [None] * len(columns)
-                    for position, value in values.items():
-                        slot = slots.get(position)
-                        if slot is not None:
-                            out[slot] = value
-                    yield (*out, path, row_number)
+                    slots, _ = sheet_columns(sheet.headers, known, index)
+                    for row_number, values in sheet.rows:
+                        out: list = [None] * len(columns)
+                        for position, value in values.items():
+                            slot = slots.get(position)
+                            if slot is not None:
+                                out[slot] = value
+                        yield (*out, path, row_number)
 
         yield from _batches(arrow_schema, rows())
 
@@ -379,22 +380,20 @@ def workbook_rows_and_headers(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for path, content in _files(batches):
-                try:
+                with _naming(path):
                     sheet = wc.read_first_sheet(content, times)
-                except wc.WorkbookError as exc:
-                    raise _decode_error(path, exc) from exc
-                slots, names = sheet_columns(sheet.headers, known, index)
-                for position in sorted(sheet.headers):
-                    extra = [(names[position], None)] if position in names else None
-                    yield (*blank, extra, path, 1, position, sheet.headers[position])
-                for row_number, values in sheet.rows:
-                    out: list = [None] * len(columns)
-                    for position, value in values.items():
-                        slot = slots.get(position)
-                        if slot is not None:
-                            out[slot] = value
-                    extra = {names[p]: v for p, v in values.items() if p in names and v is not None}
-                    yield (*out, list(extra.items()), path, row_number, None, None)
+                    slots, names = sheet_columns(sheet.headers, known, index)
+                    for position in sorted(sheet.headers):
+                        extra = [(names[position], None)] if position in names else None
+                        yield (*blank, extra, path, 1, position, sheet.headers[position])
+                    for row_number, values in sheet.rows:
+                        out: list = [None] * len(columns)
+                        for position, value in values.items():
+                            slot = slots.get(position)
+                            if slot is not None:
+                                out[slot] = value
+                        extra = {names[p]: v for p, v in values.items() if p in names and v is not None}
+                        yield (*out, list(extra.items()), path, row_number, None, None)
 
         yield from _batches(arrow_schema, rows())
 

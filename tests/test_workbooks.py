@@ -109,6 +109,8 @@ def test_landed_folder_through_binary_file_source(spark, scratch):
         with open(target, "wb") as fh:
             fh.write(content)
     files = read_landed_files(spark, f"{scratch}/landing")
+    plan = jobs.extracted_rows(files)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan  # files are decoded where they are read
     rows = jobs.extracted_rows(files).select("src_row", "crash_id", "speed_limit").collect()
     assert sorted(tuple(r) for r in rows) == [(2, 7, "80"), (2, 9, " 60"), (3, 7, "Unspecified"), (5, 0, "60.5")]
 
