@@ -40,6 +40,7 @@ from relform.plans.normalize import (
     clean_staging as clean_rows,
     clean_time,
     first_crash_rows,
+    with_label_ids,
 )
 from relform.session import scratch_path
 from relform.sources import table_sets
@@ -324,7 +325,7 @@ def _first_rows_with_area(spark: SparkSession, folder: str) -> DataFrame:
     first = first.withColumn("remoteness", clean_remoteness())
     return lookup_id(
         first, areas.table, dict(zip(AREA_COLUMNS, AREA_NAMES)), "are_id",
-        null_safe=True, dim_rows=areas.rows,
+        null_safe=True, dim_bytes=areas.bytes,
     )
 
 
@@ -348,9 +349,7 @@ def lookup_label_key(spark: SparkSession, folder: str) -> DataFrame:
     staged = staging(spark, folder)
     _, genders, road_users, *_ = build_dimensions(staged)
     rows = staged.select("src_file", "src_row", "gender", "road_user")
-    rows = lookup_id(rows, genders.table, {"gender": "gen_name"}, "gen_id", dim_rows=genders.rows)
-    rows = lookup_id(rows, road_users.table, {"road_user": "rdu_name"}, "rdu_id", dim_rows=road_users.rows)
-    return rows.select("src_file", "src_row", "gen_id", "rdu_id")
+    return with_label_ids(rows, genders, road_users).select("src_file", "src_row", "gen_id", "rdu_id")
 
 
 # ------------------------------------------------------------------ reports
@@ -441,22 +440,20 @@ def live_crash_summary(spark: SparkSession, folder: str) -> DataFrame:
 def unreferenced_members(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension members of the built model that no crash or person references."""
     model = build_model(staging(spark, folder))
+    people = with_label_ids(model.staged.select("gender", "road_user"), model.genders, model.road_users)
+    used = reports.references(people, ["gen_id", "rdu_id"])  # those of persons, without numbering them
+    used_by_crashes = reports.references(model.crashes, ["cra_are_id", "cra_rdt_id"])
 
-    def label(dim, id_col, name_col, table_name, facts, ref_col):
-        return reports.unreferenced(dim.table, id_col, facts, ref_col).select(
-            F.lit(table_name).alias("table_name"),
-            F.col(id_col).cast("int").alias("id"),
-            F.col(name_col).alias("name"),
+    def unused(table_name, dim, id_col, names, referenced, ref_col):
+        return reports.unreferenced(dim.table, id_col, referenced, ref_col).select(
+            F.lit(table_name).alias("table_name"), F.col(id_col).cast("int").alias("id"), member_name(names).alias("name")
         )
 
-    areas = reports.unreferenced(model.areas.table, "are_id", model.crashes, "cra_are_id").select(
-        F.lit("areas").alias("table_name"), F.col("are_id").cast("int").alias("id"), member_name(AREA_NAMES).alias("name")
-    )
     return (
-        label(model.genders, "gen_id", "gen_name", "genders", model.persons, "per_gen_id")
-        .unionByName(label(model.road_users, "rdu_id", "rdu_name", "road_users", model.persons, "per_rdu_id"))
-        .unionByName(label(model.road_types, "rdt_id", "rdt_name", "road_types", model.crashes, "cra_rdt_id"))
-        .unionByName(areas)
+        unused("genders", model.genders, "gen_id", ["gen_name"], used, "gen_id")
+        .unionByName(unused("road_users", model.road_users, "rdu_id", ["rdu_name"], used, "rdu_id"))
+        .unionByName(unused("road_types", model.road_types, "rdt_id", ["rdt_name"], used_by_crashes, "cra_rdt_id"))
+        .unionByName(unused("areas", model.areas, "are_id", AREA_NAMES, used_by_crashes, "cra_are_id"))
     )
 
 
@@ -473,13 +470,8 @@ def rerun_equivalence(spark: SparkSession, folder: str) -> DataFrame:
     second = build_model(shuffled).tables()
     frames = []
     for name in TABLE_NAMES:
-        a, b = first[name], second[name]
-        diff = a.exceptAll(b).unionByName(b.exceptAll(a))
-        frames.append(
-            diff.agg(F.count(F.lit(1)).cast("bigint").alias("n_differences")).select(
-                F.lit(name).alias("table_name"), "n_differences"
-            )
-        )
+        differences = reports.count_differences(first[name], second[name])
+        frames.append(differences.select(F.lit(name).alias("table_name"), "n_differences"))
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -7,9 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task; bigger ones
-# fall back to a shuffled join chosen by the optimizer.
-BROADCAST_ROW_LIMIT = 200_000
+from relform.operators.sizes import broadcast_limit
 
 
 def lookup_id(
@@ -20,20 +18,20 @@ def lookup_id(
     *,
     out_col: str | None = None,
     null_safe: bool = False,
-    dim_rows: int | None = None,
+    dim_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join ``dim`` on ``on`` (left column -> dimension column) and add its id.
 
     Unknown labels give a NULL id and the row is kept.  With ``null_safe``
     NULL matches NULL (composite keys where NULL is a legal part); otherwise
-    a NULL label never matches.  The dimension is broadcast only when its
-    row count is known and small.
+    a NULL label never matches.  The dimension is broadcast only when
+    its bytes are known and within the session's broadcast limit.
     """
     out_col = out_col or id_col
     right = dim.select(
         F.col(id_col).alias("__rf_id"), *[F.col(d).alias(f"__rf_k{i}") for i, d in enumerate(on.values())]
     )
-    if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
+    if dim_bytes is not None and dim_bytes <= broadcast_limit(df.sparkSession):
         right = F.broadcast(right)
     conds = []
     for i, left in enumerate(on.keys()):

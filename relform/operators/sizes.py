@@ -30,10 +30,14 @@ def _bytes(field: T.StructField) -> Column:
     return F.coalesce(size, F.lit(8)).cast("long")
 
 
+def row_bytes(schema: T.StructType) -> Column:
+    """Bytes of a row in memory, about, by its actual values."""
+    return sum((_bytes(f) for f in schema.fields), F.lit(_ROW_BYTES))
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Bytes of all rows in memory, by their actual values. Runs a job: give a table that is cheap to read."""
-    row = sum((_bytes(f) for f in df.schema.fields), F.lit(_ROW_BYTES))
-    return df.agg(F.sum(row)).first()[0] or 0
+    return df.agg(F.sum(row_bytes(df.schema))).first()[0] or 0
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

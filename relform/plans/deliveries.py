@@ -19,7 +19,7 @@ from relform.functions import round_half_away
 from relform.model import Model
 from relform.operators.checks import column_faults
 from relform.operators.ordering import sorted_positions
-from relform.operators.sizes import broadcast_if_small
+from relform.operators.sizes import broadcast_if_small, measured_bytes
 from relform.operators.spelling import nearest_names
 from relform.plans.jobs import full_refresh
 from relform.plans.normalize import (
@@ -164,7 +164,7 @@ def correct_area_names(staged: DataFrame, areas: DataFrame) -> tuple[DataFrame,
 def _lowest_ids(merged: Merged, key: str, names: Sequence[str]) -> Dimension:
     """One row per value, with the lowest id that has it."""
     table = merged.table.groupBy(*names).agg(F.min(key).alias(key)).checkpoint()
-    return Dimension(table, table.count())
+    return Dimension(table, table.count(), measured_bytes(table))
 
 
 def load_delivery(staged: DataFrame, folder: str, model: Model = CRASH_MODEL) -> DataFrame:

@@ -9,7 +9,7 @@ The plan reads staging three times, each pass a single parallel job:
 3. a range-partitioned numbering gives every person a gapless id.
 
 Dimension members are checkpointed once; dimensions are broadcast only
-behind a row-count check.  Fact rows never reach the driver.
+behind a check of their bytes.  Fact rows never reach the driver.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from relform.crash_model import (
 )
 from relform.functions import parse_number, replace_text, slice_text, title_case
 from relform.operators.lookups import lookup_id
-from relform.session import checkpoint_dir
 from relform.operators.ordering import first_row_per_key, sequential_ids, sorted_positions
+from relform.operators.sizes import row_bytes
+from relform.session import checkpoint_dir
 
 LABEL_COLUMNS = ("gender", "road_user", "road_type")
 _GROUPING_COLUMNS = LABEL_COLUMNS + AREA_COLUMNS
@@ -102,46 +103,47 @@ def members_of(members: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 @dataclass
 class Dimension:
-    """A numbered dimension and its (exactly known) row count."""
+    """A numbered dimension, its (exactly known) row count and its bytes in memory, about."""
 
     table: DataFrame
     rows: int
+    bytes: int
 
 
-def dimension_sizes(members: DataFrame) -> dict[str, int]:
-    """Member counts of all four dimensions from one small job over the members.
+def dimension_sizes(members: DataFrame) -> dict[str, tuple[int, int]]:
+    """(rows, bytes) of all four dimensions from one small job over the members.
 
     The result has one row per grouping set, so collecting it is bounded.
-    Road types count distinct *cleaned* spellings, NULL included.
+    Road types count distinct *cleaned* spellings, NULL included; their
+    bytes are those of all raw spellings.
     """
     rt_set = _grouping_id(("road_type",))
     keyed = members.select(
-        "set_id", F.when(F.col("set_id") == rt_set, clean_road_type()).alias("rt")
+        "set_id",
+        F.when(F.col("set_id") == rt_set, clean_road_type()).alias("rt"),
+        row_bytes(members.schema).alias("bytes"),
     )
     counted = keyed.groupBy("set_id").agg(
         F.count(F.lit(1)).alias("n"),
         (F.count_distinct("rt") + F.max(F.col("rt").isNull().cast("int"))).alias("n_rt"),
+        F.sum("bytes").alias("bytes"),
     )
-    by_set = {r["set_id"]: (r["n"], r["n_rt"]) for r in counted.collect()}
-    return {
-        "genders": by_set.get(_grouping_id(("gender",)), (0, 0))[0],
-        "road_users": by_set.get(_grouping_id(("road_user",)), (0, 0))[0],
-        "road_types": by_set.get(rt_set, (0, 0))[1],
-        "areas": by_set.get(_grouping_id(AREA_COLUMNS), (0, 0))[0],
-    }
+    by_set = {r["set_id"]: (r["n_rt"] if r["set_id"] == rt_set else r["n"], r["bytes"]) for r in counted.collect()}
+    sets = {"genders": ("gender",), "road_users": ("road_user",), "road_types": ("road_type",), "areas": AREA_COLUMNS}
+    return {name: by_set.get(_grouping_id(columns), (0, 0)) for name, columns in sets.items()}
 
 
 def number_members(
-    values: DataFrame, columns: list[str], id_col: str, names: list[str], rows: int
+    values: DataFrame, columns: list[str], id_col: str, names: list[str], size: tuple[int, int]
 ) -> Dimension:
     """Number distinct members 1..N by code point, NULLs last, with the id first."""
     numbered = sorted_positions(
-        values, [F.col(c).asc_nulls_last() for c in columns], id_col, row_count=rows
+        values, [F.col(c).asc_nulls_last() for c in columns], id_col, row_count=size[0]
     )
     table = numbered.select(
         F.col(id_col).cast("int"), *[F.col(c).alias(n) for c, n in zip(columns, names)]
     )
-    return Dimension(table, rows)
+    return Dimension(table, *size)
 
 
 class ModelTables:
@@ -237,7 +239,7 @@ def spelling_ids(members: DataFrame, road_types: Dimension) -> DataFrame:
         road_types.table,
         {"clean_road_type": "rdt_name"},
         "rdt_id",
-        dim_rows=road_types.rows,
+        dim_bytes=road_types.bytes,
     ).select("road_type", "rdt_id")
 
 
@@ -272,7 +274,7 @@ def build_crashes(
         dict(zip(AREA_COLUMNS, AREA_NAMES)),
         "are_id",
         null_safe=True,
-        dim_rows=areas.rows,
+        dim_bytes=areas.bytes,
     )
     with_type = lookup_id(
         with_area, road_type_ids, {"road_type": "road_type"}, "rdt_id"  # a row per spelling: no known bound
@@ -288,14 +290,16 @@ def build_crashes(
     )
 
 
+def with_label_ids(rows: DataFrame, genders: Dimension, road_users: Dimension) -> DataFrame:
+    """Rows with the ids of their gender and road user; an unknown or NULL label has none."""
+    rows = lookup_id(rows, genders.table, {"gender": "gen_name"}, "gen_id", dim_bytes=genders.bytes)
+    return lookup_id(rows, road_users.table, {"road_user": "rdu_name"}, "rdu_id", dim_bytes=road_users.bytes)
+
+
 def build_persons(staged: DataFrame, genders: Dimension, road_users: Dimension) -> DataFrame:
     # Numbered before the joins: range partitioning reads its input twice.
     columns = staged.select("crash_id", "age", "gender", "road_user", *SOURCE_ORDER)
-    rows = sequential_ids(columns, list(SOURCE_ORDER), "per_id")
-    rows = lookup_id(rows, genders.table, {"gender": "gen_name"}, "gen_id", dim_rows=genders.rows)
-    rows = lookup_id(
-        rows, road_users.table, {"road_user": "rdu_name"}, "rdu_id", dim_rows=road_users.rows
-    )
+    rows = with_label_ids(sequential_ids(columns, list(SOURCE_ORDER), "per_id"), genders, road_users)
     return rows.select(
         "per_id",
         F.col("rdu_id").cast("int").alias("per_rdu_id"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relform.operators.ordering import sorted_positions
+from relform.session import checkpoint_dir
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,14 +35,11 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct values of each column, compared exactly: ``(column_name, value)``.
 
-    NULL is one value.  Distinct runs with partial aggregation, so a value
-    held by most rows costs one row per map task.
+    NULL is one value.  All columns share one scan.  Distinct runs with partial
+    aggregation, so a value held by most rows costs one row per map task.
     """
-    frames = [
-        df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")).distinct()
-        for c in columns
-    ]
-    return reduce(DataFrame.unionByName, frames)
+    texts = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    return texts.unpivot([], list(columns), "column_name", "value").distinct()
 
 
 def distinct_tuples(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,12 +52,15 @@ def sorted_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Output ``(column_name, value, position)``.  Each column's members are
     numbered on their own; the member sets are small, and a large one is
-    numbered by the distributed range method.
+    numbered by the distributed range method.  They are checkpointed, so ``df`` is scanned once.
     """
+    checkpoint_dir(df.sparkSession)
+    found = distinct_values(df, columns).checkpoint()
+    sizes = dict(found.groupBy("column_name").count().collect())  # a row per column
     frames = []
     for c in columns:
-        members = df.select(F.col(c).cast("string").alias("value")).distinct()
-        numbered = sorted_positions(members, [F.col("value").asc_nulls_last()], "position")
+        members = found.where(F.col("column_name") == c).select("value")
+        numbered = sorted_positions(members, [F.col("value").asc_nulls_last()], "position", row_count=sizes.get(c, 0))
         frames.append(
             numbered.select(
                 F.lit(c).alias("column_name"), "value", F.col("position").cast("int")
@@ -70,7 +71,8 @@ def sorted_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sorted_tuples(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct tuples of ``columns`` sorted on all of them (NULLs last), with ``position`` first."""
-    members = df.select(*columns).distinct()
+    checkpoint_dir(df.sparkSession)
+    members = df.select(*columns).distinct().checkpoint()
     numbered = sorted_positions(members, [F.col(c).asc_nulls_last() for c in columns], "position")
     return numbered.select(F.col("position").cast("int"), *columns)
 
@@ -114,12 +116,27 @@ def attribute_conflicts(df: DataFrame, key: str, attributes: Sequence[str]) -> D
     return agg.where(conflict)
 
 
-def unreferenced(
-    dim: DataFrame, id_col: str, facts: DataFrame, ref_col: str
-) -> DataFrame:
-    """Rows of ``dim`` whose id no fact row references (an anti join on distinct references)."""
-    refs = facts.select(F.col(ref_col).alias(id_col)).where(F.col(id_col).isNotNull()).distinct()
-    return dim.join(refs, id_col, "left_anti")
+def references(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct ids in each of ``columns`` as (column_name, id), from one scan of the facts."""
+    checkpoint_dir(facts.sparkSession)
+    ids = facts.select(*[F.col(c).cast("long").alias(c) for c in columns]).unpivot([], list(columns), "column_name", "id")
+    return ids.where(F.col("id").isNotNull()).distinct().checkpoint()
+
+
+def unreferenced(dim: DataFrame, id_col: str, referenced: DataFrame, ref_col: str) -> DataFrame:
+    """Rows of ``dim`` whose id is not among the :func:`references` of ``ref_col``."""
+    known = referenced.where(F.col("column_name") == ref_col).select(F.col("id").alias(id_col))
+    return dim.join(known, id_col, "left_anti")
+
+
+def count_differences(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``n_differences``: rows that one table has more often than the other, NULL equal to NULL.
+
+    Each table is read once; equal rows are counted before the shuffle.
+    """
+    both = a.withColumn("__rf_side", F.lit(1)).unionByName(b.withColumn("__rf_side", F.lit(-1)))
+    surplus = both.groupBy(*a.columns).agg(F.abs(F.sum("__rf_side")).alias("__rf_n"))
+    return surplus.agg(F.coalesce(F.sum("__rf_n"), F.lit(0)).cast("bigint").alias("n_differences"))
 
 
 def snowflake_join(tables: Mapping[str, DataFrame]) -> DataFrame:
