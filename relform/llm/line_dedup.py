@@ -66,7 +66,7 @@ def drop_boilerplate(
 ) -> DataFrame:
     """Write each page's lines, without its host's boilerplate, to the column ``text``.
 
-    Adds ``n_lines`` and ``n_dropped``. Every row and other column stays: a page of boilerplate
+    Adds ``n_lines`` and ``n_dropped``, in place of earlier columns of these names. Every row and other column stays: a page of boilerplate
     alone gets an empty text, a NULL text stays NULL with 0 lines. Pages with a NULL host form a
     host of their own. Lines are compared without surrounding space.
     """

@@ -120,14 +120,17 @@ def mix(
     ranked in ``HASH_RANGES`` parts.
     """
     draw = F.xxhash64(F.col(key), F.lit(seed))
-    rows = df.drop("source_size", "target", "copies").withColumns({
-        "size": size,
+    named = df.withColumns({
+        "__size": size,
+        "__name": F.col(source),
+        "__key": F.col(key),
         "__source": F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")),
         "__draw": draw,
         "__range": F.shiftrightunsigned(draw, 56).cast("int"),
     })
+    rows = named.drop("size", "source_size", "target", "copies").withColumnRenamed("__size", "size")
     group = ["__source", "size", "__range"]
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.first(source).alias("source")).checkpoint()
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.first("__name").alias("source")).checkpoint()
     sizes = counts.groupBy("__source").agg(F.first("source").alias("source"), F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = source_targets(sizes, weights, share, most).checkpoint()
     lengths = counts.groupBy("__source", "size").agg(F.sum("n").alias("n")).join(targets, "__source")
@@ -142,9 +145,9 @@ def mix(
         .join(targets.drop("source"), "__source")
         .select(*group, "source_size", "target", "copies", "__granted")
     )
-    rank = F.row_number().over(W.partitionBy(*group).orderBy("__draw", key))
+    rank = F.row_number().over(W.partitionBy(*group).orderBy("__draw", "__key"))
     taken = F.col("copies") + F.when(F.col("__rank") <= F.col("__granted"), 1).otherwise(0)
     return (
         rows.withColumn("__rank", rank).join(granted, group).withColumn("copies", taken.cast("int"))
-        .drop("__source", "__draw", "__range", "__rank", "__granted")
+        .drop("__name", "__key", "__source", "__draw", "__range", "__rank", "__granted")
     )

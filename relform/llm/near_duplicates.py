@@ -238,10 +238,13 @@ def similar(size_a, size_b, shared, percent: int):
 def components(docs: DataFrame, key: str, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Components of near-duplicate documents: (``key``, n_shingles, component_id, kept).
 
-    One row per row of ``docs``. ``component_id`` is the smallest key reachable over links of at
-    least ``percent`` similarity; that document is the one kept. Documents without words, and
-    NULL texts, are linked with nothing. Keys are unique longs. ``width`` is the number of words
-    in a shingle.
+    ``component_id`` is the smallest key reachable over links of at least ``percent`` similarity;
+    that document is the one kept. Documents without words, and NULL texts, are linked with
+    nothing. ``width`` is the number of words in a shingle.
+
+    Keys are longs. Rows that repeat a key are one document, with one row in the result; of
+    different texts the first by code point counts. A row without a key is only linked with
+    documents of equal shingles, and not kept if one of them has a key.
     """
     with lean_steps(docs.sparkSession):
         return _components(docs, key, text, width, percent)
@@ -250,6 +253,10 @@ def components(docs: DataFrame, key: str, text: str = "text", width: int = 5, pe
 def _components(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = _sketches(rows, width).checkpoint()
+    if not sketches.where("id IS NOT NULL").groupBy("id").count().where("count > 1").isEmpty():
+        keyed = rows.where("id IS NOT NULL").groupBy("id").agg(F.min("text").alias("text"))
+        rows = keyed.union(rows.where("id IS NULL")).checkpoint()
+        sketches = _sketches(rows, width).checkpoint()
     full = sketches.where("n > 0")
     classes = full.groupBy("set_id").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     # Members of a class have equal signatures, so the first document's own row serves for all.
@@ -288,8 +295,9 @@ def _components(docs: DataFrame, key: str, text: str, width: int, percent: int)
     parts = _merge(parts, _open_links(buckets.join(parts, "id"), signatures, sets, percent).checkpoint())
 
     of_class = classes.join(parts, "id", "left").select("set_id", F.coalesce("part", "id").alias("component_id"))
-    found = sketches.select("id", "n", "set_id").join(of_class, "set_id", "left")
+    # Empty sets have no class. Their ids, shorter than a class's digest, spread them over the join.
+    found = sketches.select("id", "n", F.coalesce("set_id", F.unhex(F.hex("id"))).alias("set_id")).join(of_class, "set_id", "left")
     component = F.coalesce("component_id", "id")
     return found.select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), (component == F.col("id")).alias("kept")
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     )

@@ -149,6 +149,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [r["kept"] for r in got] == [i == x for i, x in enumerate(expected)]
 
 
+def test_repeated_keys_are_one_document(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, text + " more"), (2, text + " more"), (3, None), (3, "z only"), (4, ""), (4, ""), (None, text), (None, "else")]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    got = near_duplicates.components(docs, "id").collect()
+    assert sorted(((r["id"] or 0, r["component_id"] or 0, r["kept"]) for r in got)) == [
+        (0, 0, True), (0, 1, False), (1, 1, True), (2, 1, False), (3, 3, True), (4, 4, True)
+    ]
+    assert near_duplicates.components(docs.limit(0), "id").count() == 0
+
+
 def test_boilerplate_goes_by_host(spark):
     pages = [("a.org", f"menu\nown {i}\n menu ") for i in range(20)] + [("b.org", f"menu\nown {i}") for i in range(3)] + [(None, None), ("a.org", "")]
     pages += [("c.org", f"own {i}" + "\nmenu" * (i < 2)) for i in range(9)]
@@ -196,6 +207,9 @@ def test_mixing_meets_its_targets(spark):
     assert mixed.exceptAll(again).isEmpty()
     per = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most")).collect()
     assert len(per) == 4 and all(abs(r["taken"] - r["target"]) <= 1 and r["most"] <= 2 for r in per)
+    clashing = df.select(F.col("id").alias("copies"), F.col("source").alias("target"), F.col("words").alias("size"))
+    renamed = mixing.mix(clashing, F.col("size").cast("long"), "target", "copies")
+    assert sorted(r["copies"] for r in renamed.collect()) == sorted(r["copies"] for r in mixed.collect())
     assert mixing.mix(df.limit(0), F.col("words").cast("long"), "source", "id").count() == 0
 
 
@@ -221,6 +235,26 @@ def test_vector_search_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_far_groups_are_ruled_out_and_results_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 40)
+    met, search = [], vector_search._search
+    monkeypatch.setattr(vector_search, "_search", lambda *args: met.append(len(args[3])) or search(*args))
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(900 * np.eye(4, 8), 300, axis=0) + rng.integers(-4, 4, (1200, 8)).astype(float)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "score long, v array<double>")  # the key's name is also a result's
+    got = vector_search.top_k(df.where("score % 5 = 0"), df, 6, "score", "v").toDF("query_id", "rank", "id", "score").collect()
+    expected = []
+    for q in range(0, 1200, 5):
+        scores = vectors @ vectors[q]
+        order = [i for i in np.lexsort((np.arange(len(scores)), -scores)) if i != q][:6]
+        expected += [(q, rank + 1, i, int(scores[i])) for rank, i in enumerate(order)]
+    assert sorted(map(tuple, got)) == sorted(expected)
+    assert sum(met) < 6 * 30 / 2  # of the pairs of 6 groups of queries and 30 of candidates
+    assert vector_search.top_k(df.limit(0), df, 6, "score", "v").count() == 0
+    assert vector_search.top_k(df, df.limit(0), 6, "score", "v").count() == 0
+
+
 def test_quality_on_held_out_rows(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held = F.col("doc_id") % 4 == 0
