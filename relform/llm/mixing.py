@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -95,13 +95,13 @@ def _knapsack(lengths: np.ndarray, counts: np.ndarray, order: list[int], rest: i
     return taken
 
 
-def _plan(rows: pd.DataFrame) -> pd.DataFrame:
+def _plan(rows: pa.Table) -> pa.Table:
     """For one source: copies that every document gets, and how many of each length get one more."""
-    lengths, counts = rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    target, total = round(float(rows["target"].iloc[0])), int((lengths * counts).sum())
+    lengths, counts = rows["size"].to_numpy(), rows["n"].to_numpy()
+    target, total = round(rows["target"][0].as_py()), int((lengths * counts).sum())
     copies = target // total if total else 0
-    extra = fit_budget(lengths, counts, target - copies * total) if total else 0
-    return rows[["__source", "size"]].assign(copies=copies, extra=extra)
+    extra = fit_budget(lengths, counts, target - copies * total) if total else np.zeros_like(counts)
+    return pa.table({"__source": rows["__source"], "size": rows["size"], "copies": np.full_like(counts, copies), "extra": extra})
 
 
 def mix(
@@ -134,7 +134,7 @@ def mix(
     sizes = counts.groupBy("__source").agg(F.first("source").alias("source"), F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = source_targets(sizes, weights, share, most).checkpoint()
     lengths = counts.groupBy("__source", "size").agg(F.sum("n").alias("n")).join(targets, "__source")
-    plan = lengths.select("__source", "size", "n", "target").groupBy("__source").applyInPandas(
+    plan = lengths.select("__source", "size", "n", "target").groupBy("__source").applyInArrow(
         _plan, "__source string, size long, copies long, extra long"
     )
     earlier = F.coalesce(F.sum("n").over(W.partitionBy("__source", "size").orderBy("__range").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))

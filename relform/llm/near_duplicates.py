@@ -129,14 +129,17 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                  pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
                 ["id", "n", "set_id", "bands", "signature"],
             )
+        PieceCache.clear_all()
 
     return docs.mapInArrow(sketch, "id long, n long, set_id binary, bands array<long>, signature binary")
 
 
 def _shingle_sets(width: int):
     @F.arrow_udf("array<long>")
-    def sets(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(t, width).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
+    def sets(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            yield pa.array([shingles(t, width).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
+        PieceCache.clear_all()
 
     return sets
 

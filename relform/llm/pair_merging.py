@@ -6,6 +6,8 @@ from collections.abc import Callable, Hashable
 from heapq import heapify, heappop, heappush
 from weakref import WeakValueDictionary
 
+import pyarrow as pa
+
 #: Pieces remembered by a worker before its cache starts anew.
 CACHE_SIZE = 1_000_000
 
@@ -22,10 +24,14 @@ class PieceCache(dict):
 
     @classmethod
     def clear_all(cls, but: PieceCache | None = None) -> None:
-        """Empty every other cache of this process, for a worker that goes on with another operator."""
+        """Empty every other cache of this process and give free memory back.
+
+        For a worker that goes on with another operator, or that may stay idle while others work.
+        """
         for cache in list(cls._all.values()):
             if cache is not but:
                 cache.clear()
+        pa.default_memory_pool().release_unused()
 
     def __missing__(self, piece: str):
         if len(self) >= self._size:
