@@ -18,6 +18,9 @@ from relform.session import checkpoint_dir
 # range method instead of one single-partition window.
 SINGLE_TASK_ROW_LIMIT = 200_000
 
+# A key with a larger share of all rows is frequent; there are at most 500 such keys.
+FREQUENT_SHARE = 1 / 500
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -108,15 +111,20 @@ def first_row_per_key(
 ) -> DataFrame:
     """Keep the whole first row of each key in ``order``.
 
-    ``row_number() == 1`` plans as a WindowGroupLimit that already keeps one
-    row per key inside each map task, before the shuffle, so a key held by
-    a large share of rows costs one row per task on the wire.  Unlike
+    Rows are dealt by key before they are sorted, so a task sorts its share of
+    the keys rather than all that it reads.  Rows of frequent keys, found by
+    one pass over the keys, are dealt evenly instead and reduced to one per key
+    and task (``row_number() == 1`` plans as a WindowGroupLimit) before each key
+    is gathered, so no task gets a large share of all rows.  Unlike
     ``dropDuplicates`` the surviving row is the first one, and unlike
     ``first(ignorenulls=True)`` it is never mixed from several rows.
     """
+    key = F.xxhash64(*keys)
+    found = df.select(key.alias("__rf_key")).stat.freqItems(["__rf_key"], FREQUENT_SHARE).first()
+    frequent = key.isin(found[0] or [])
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    return (
-        df.withColumn("__rf_rn", F.row_number().over(w))
-        .where(F.col("__rf_rn") == 1)
-        .drop("__rf_rn")
-    )
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("__rf_rn", F.row_number().over(w)).where(F.col("__rf_rn") == 1).drop("__rf_rn")
+
+    return first(df.where(~frequent).repartition(*keys)).unionByName(first(df.where(frequent).repartition(*df.columns)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relform.crash_model import AREA_COLUMNS, SOURCE_ORDER
+from relform.operators.ordering import first_row_per_key
 from relform.plans.normalize import cleaned
 from relform.plans.reports import delivery, named_delivery
 
@@ -22,10 +23,9 @@ def crash_versions(staged: DataFrame) -> DataFrame:
 
     Rows are reduced to one per crash and delivery before any crash is gathered in one place.
     """
-    first = F.min(F.struct(*SOURCE_ORDER, *ATTRIBUTES)).alias("first")
-    seen = staged.groupBy("crash_id", delivery(F.col("src_file")).alias("delivery")).agg(first)
-    raw = seen.select("crash_id", "delivery", *[f"first.{c}" for c in ATTRIBUTES])
-    states = raw.select("crash_id", "delivery", F.struct(*[cleaned(c).alias(c) for c in ATTRIBUTES]).alias("now"))
+    rows = staged.select("crash_id", delivery(F.col("src_file")).alias("delivery"), *SOURCE_ORDER, *ATTRIBUTES)
+    seen = first_row_per_key(rows, ["crash_id", "delivery"], [*SOURCE_ORDER, *ATTRIBUTES])
+    states = seen.select("crash_id", "delivery", F.struct(*[cleaned(c).alias(c) for c in ATTRIBUTES]).alias("now"))
     by_delivery = Window.partitionBy("crash_id").orderBy("delivery")
     changed = (
         states.withColumn("before", F.lag("now").over(by_delivery))

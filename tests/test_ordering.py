@@ -48,3 +48,11 @@ def test_first_row_keeps_whole_first_row(spark):
     df = spark.createDataFrame(rows, "k long, src_file string, src_row int, attr string, tag string")
     got = {r["k"]: (r["attr"], r["tag"]) for r in first_row_per_key(df, ["k"], ["src_file", "src_row"]).collect()}
     assert got == {1: ("x", "earliest"), 2: ("y", "only")}
+
+
+def test_first_row_of_frequent_and_rare_keys(spark):
+    rows = [(k, f"f{i % 9}", i) for i in range(3000) for k in ([0, None] if i % 2 else [i])]
+    df = spark.createDataFrame(rows, "k long, src_file string, src_row int").repartition(7)
+    expected = {k: min(r[1:] for r in rows if r[0] == k) for k in {r[0] for r in rows}}
+    got = first_row_per_key(df, ["k"], ["src_file", "src_row"]).collect()
+    assert len(got) == len(expected) and {r["k"]: (r["src_file"], r["src_row"]) for r in got} == expected

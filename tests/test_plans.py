@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 from relform.crash import queries as q
+from relform.crash_model import SOURCE_ORDER
+from relform.plans import history, reports
 
 
 def plan(df) -> str:
@@ -31,3 +34,28 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_keep_first_prunes_before_the_shuffle(spark, data_dir):
     text = plan(q.first_row_per_crash(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def operators_in_scan_tasks(text: str) -> set[str]:
+    """Names of the operators between each scan and the exchange above it."""
+    names, within = set(), False
+    for line in reversed(text.splitlines()):
+        name = re.match(r"[\s:+*-]*(?:\(\d+\) )?(\w*)", line)[1]
+        within = name.startswith("FileScan") or (within and name != "Exchange")
+        if within:
+            names.add(name)
+    return names
+
+
+def test_no_task_sorts_all_the_rows_it_reads(spark, data_dir):
+    staged = q.staging(spark, os.path.join(data_dir, "sf0.001"))
+    for rows in [q.first_crash_rows(staged), history.crash_versions(staged)]:
+        found = operators_in_scan_tasks(plan(rows))
+        assert "FileScan" in found and "Sort" not in found
+
+
+def test_resent_rows_cross_the_network_once(spark, data_dir):
+    staged = q.staging(spark, os.path.join(data_dir, "sf0.001"))
+    assert plan(reports.without_resent(staged, SOURCE_ORDER)).count("Exchange hashpartitioning") == 1
+    text = plan(reports.resent_rows(staged, SOURCE_ORDER))
+    assert text.count("Exchange hashpartitioning") == 2  # staged rows, then the counts of each delivery
