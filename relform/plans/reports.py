@@ -205,29 +205,35 @@ def area_coverage(areas: DataFrame, crashes: DataFrame, persons: DataFrame) -> D
     )
 
 
+def _sent_before(staged: DataFrame, position: Sequence[str]) -> DataFrame:
+    """Staged rows with their delivery, whether they are a further copy, and whether an earlier delivery has them.
+
+    Rows equal in ``position`` (file and row) are copies of one another, equal in all columns. Rows
+    with the same values meet in one place, copies included, so every row is sent over the network once.
+    """
+    values = [c for c in staged.columns if c not in position]
+    sent = staged.repartition(*values).withColumn("__rf_delivery", delivery(F.col(position[0])))
+    equal = Window.partitionBy(*values).orderBy("__rf_delivery", *position)
+    place = F.struct(*position)
+    return sent.select(
+        "*",
+        place.eqNullSafe(F.lag(place).over(equal)).alias("__rf_copy"),
+        (F.col("__rf_delivery") > F.first("__rf_delivery").over(equal)).alias("__rf_resent"),
+    )
+
+
 def resent_rows(staged: DataFrame, position: Sequence[str]) -> DataFrame:
     """(delivery, n_rows, n_copies, n_resent) per delivery month.
 
     Rows equal in ``position`` (file and row) are copies of one another. A row is re-sent when an
-    earlier delivery has one with the same values. Rows are first counted by value and delivery,
-    so many equal rows are few in the window.
+    earlier delivery has one with the same values; its copies are counted as copies only.
     """
-    sent = staged.withColumn("delivery", delivery(F.col(position[0])))
-    values = [c for c in staged.columns if c not in position]
-    once = sent.groupBy("delivery", *position).agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in values])
-    equal = once.groupBy("delivery", *values).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_places"))
-    first = F.min("delivery").over(Window.partitionBy(*values))
-    resent = F.when(F.col("delivery") > first, F.col("n_places")).otherwise(0)
-    return (
-        equal.withColumn("resent", resent)
-        .groupBy("delivery")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.col("n_rows") - F.col("n_places")).alias("n_copies"),
-            F.sum("resent").cast("bigint").alias("n_resent"),
-        )
-        .withColumn("delivery", named_delivery(F.col("delivery")))
+    counts = _sent_before(staged, position).groupBy("__rf_delivery").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("__rf_copy").alias("n_copies"),
+        F.count_if(F.col("__rf_resent") & ~F.col("__rf_copy")).alias("n_resent"),
     )
+    return counts.select(named_delivery(F.col("__rf_delivery")).alias("delivery"), "n_rows", "n_copies", "n_resent")
 
 
 def split_keys(staged: DataFrame, key: str) -> DataFrame:
@@ -243,16 +249,9 @@ def split_keys(staged: DataFrame, key: str) -> DataFrame:
 def without_resent(staged: DataFrame, position: Sequence[str]) -> DataFrame:
     """One row per ``position`` (file and row), without rows that an earlier delivery has too.
 
-    Equal rows of one delivery are different people and stay. Only values that several
-    deliveries hold take part in the join.
+    Equal rows of one delivery are different people and stay.
     """
-    rows = staged.dropDuplicates(list(position)).withColumn("delivery", delivery(F.col(position[0])))
-    values = [c for c in staged.columns if c not in position]
-    spans = rows.groupBy(*values).agg(F.min("delivery").alias("first"), F.max("delivery").alias("last"))
-    again = spans.where("first < last").alias("again")
-    same = [F.col(f"sent.{c}").eqNullSafe(F.col(f"again.{c}")) for c in values]
-    kept = rows.alias("sent").join(again, [*same, F.col("sent.delivery") > F.col("again.first")], "left_anti")
-    return kept.select(*staged.columns)
+    return _sent_before(staged, position).where("not __rf_copy and not __rf_resent").select(*staged.columns)
 
 
 def casualty_trend(casualties: DataFrame) -> DataFrame:
