@@ -30,7 +30,7 @@ from relform.crash_model import (
 from relform.functions import parse_number, replace_text, slice_text, title_case
 from relform.operators.lookups import lookup_id
 from relform.operators.ordering import first_row_per_key, sequential_ids, sorted_positions
-from relform.operators.sizes import row_bytes
+from relform.operators.sizes import measured_bytes, row_bytes
 from relform.session import checkpoint_dir
 
 LABEL_COLUMNS = ("gender", "road_user", "road_type")
@@ -277,7 +277,7 @@ def build_crashes(
         dim_bytes=areas.bytes,
     )
     with_type = lookup_id(
-        with_area, road_type_ids, {"road_type": "road_type"}, "rdt_id"  # a row per spelling: no known bound
+        with_area, road_type_ids, {"road_type": "road_type"}, "rdt_id", dim_bytes=measured_bytes(road_type_ids)
     )
     return with_type.select(
         F.col("crash_id").cast("bigint").alias("cra_id"),
