@@ -97,19 +97,19 @@ def spelling_merge(df: DataFrame, raw_col: str, clean: F.Column, out_col: str) -
 
 def distinct_count_with_null(c: str) -> F.Column:
     """Distinct values of ``c`` in a group, NULL counting as one value."""
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+    return F.size(F.collect_set(c)) + F.max(F.col(c).isNull().cast("int"))
 
 
 def attribute_conflicts(df: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Keys whose rows disagree on any of ``attributes`` (NULL counts as a value).
 
     Output ``(key, n_rows, n_<attribute>s...)``, only keys with a conflict.
-    The distinct counts expand into one partial aggregate per attribute, so
-    a key held by many rows is pre-reduced in every map task.
+    Rows are first counted by key and attributes, so a key held by many rows is
+    pre-reduced in every map task, and a row is held there once, not once per attribute.
     """
     names = {a: f"n_{a}s" for a in attributes}
-    agg = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    agg = df.groupBy(key, *attributes).agg(F.count(F.lit(1)).alias("__rf_n")).groupBy(key).agg(
+        F.sum("__rf_n").alias("n_rows"),
         *[distinct_count_with_null(a).cast("bigint").alias(names[a]) for a in attributes],
     )
     conflict = reduce(lambda x, y: x | y, [F.col(n) > 1 for n in names.values()])

@@ -59,3 +59,7 @@ def test_resent_rows_cross_the_network_once(spark, data_dir):
     assert plan(reports.without_resent(staged, SOURCE_ORDER)).count("Exchange hashpartitioning") == 1
     text = plan(reports.resent_rows(staged, SOURCE_ORDER))
     assert text.count("Exchange hashpartitioning") == 2  # staged rows, then the counts of each delivery
+
+
+def test_conflicts_hold_each_row_once(spark, data_dir):
+    assert "Expand" not in plan(q.crash_attribute_conflicts(spark, os.path.join(data_dir, "sf0.001")))
