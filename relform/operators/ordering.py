@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relform.session import checkpoint_dir
@@ -18,6 +18,9 @@ from relform.session import checkpoint_dir
 # range method instead of one single-partition window.
 SINGLE_TASK_ROW_LIMIT = 200_000
 
+# Rows that one task sorts or groups, at most about; larger tables get more tasks, not larger ones.
+TASK_ROWS = 500_000
+
 # A key with a larger share of all rows is frequent; there are at most 500 such keys.
 FREQUENT_SHARE = 1 / 500
 
@@ -32,6 +35,15 @@ def _target_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Partitions for a shuffle of ``rows`` rows, so that a task's share doesn't grow with the table.
+
+    Given as a number to ``repartition``, it also holds where small shuffled files would be merged:
+    staged rows take many times their compressed size once they are sorted.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+
 def sequential_ids(
     df: DataFrame,
     order: Sequence[Column | str],

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relform.operators.ordering import sorted_positions
+from relform.operators.ordering import sorted_positions, task_count
 from relform.session import checkpoint_dir
 
 
@@ -205,17 +205,30 @@ def area_coverage(areas: DataFrame, crashes: DataFrame, persons: DataFrame) -> D
     )
 
 
-def _sent_before(staged: DataFrame, position: Sequence[str]) -> DataFrame:
-    """Staged rows with their delivery, whether they are a further copy, and whether an earlier delivery has them.
+def _digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of all values of a row; each has its length before it, and NULL is a value of its own."""
+    texts = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def _sent_before(staged: DataFrame, position: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Position and ``columns`` of staged rows, their delivery, whether they are a further copy, and whether an
+    earlier delivery has them.
 
     Rows equal in ``position`` (file and row) are copies of one another, equal in all columns. Rows
     with the same values meet in one place, copies included, so every row is sent over the network once.
+    Unless all values are asked for, a digest stands for them on the way.
     """
     values = [c for c in staged.columns if c not in position]
-    sent = staged.repartition(*values).withColumn("__rf_delivery", delivery(F.col(position[0])))
-    equal = Window.partitionBy(*values).orderBy("__rf_delivery", *position)
+    same, rows = values, staged
+    if not set(values) <= set(columns):
+        same = ["__rf_values"]
+        rows = staged.select(*position, *[c for c in columns if c not in position], _digest(values).alias(*same))
+    sent = rows.repartition(task_count(staged.sparkSession, staged.count()), *same)
+    equal = Window.partitionBy(*same).orderBy("__rf_delivery", *position)
     place = F.struct(*position)
-    return sent.select(
+    return sent.withColumn("__rf_delivery", delivery(F.col(position[0]))).select(
         "*",
         place.eqNullSafe(F.lag(place).over(equal)).alias("__rf_copy"),
         (F.col("__rf_delivery") > F.first("__rf_delivery").over(equal)).alias("__rf_resent"),
@@ -228,7 +241,7 @@ def resent_rows(staged: DataFrame, position: Sequence[str]) -> DataFrame:
     Rows equal in ``position`` (file and row) are copies of one another. A row is re-sent when an
     earlier delivery has one with the same values; its copies are counted as copies only.
     """
-    counts = _sent_before(staged, position).groupBy("__rf_delivery").agg(
+    counts = _sent_before(staged, position, []).groupBy("__rf_delivery").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if("__rf_copy").alias("n_copies"),
         F.count_if(F.col("__rf_resent") & ~F.col("__rf_copy")).alias("n_resent"),
@@ -246,12 +259,14 @@ def split_keys(staged: DataFrame, key: str) -> DataFrame:
     return spans.where("n_deliveries > 1")
 
 
-def without_resent(staged: DataFrame, position: Sequence[str]) -> DataFrame:
+def without_resent(staged: DataFrame, position: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``position`` (file and row), without rows that an earlier delivery has too.
 
-    Equal rows of one delivery are different people and stay.
+    Equal rows of one delivery are different people and stay. Rows are compared in all their values,
+    but only ``columns`` are returned, if given; the fewer, the less is sent over the network.
     """
-    return _sent_before(staged, position).where("not __rf_copy and not __rf_resent").select(*staged.columns)
+    columns = columns or staged.columns
+    return _sent_before(staged, position, columns).where("not __rf_copy and not __rf_resent").select(*columns)
 
 
 def casualty_trend(casualties: DataFrame) -> DataFrame:

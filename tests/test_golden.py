@@ -6,7 +6,7 @@ import pytest
 
 from relform.crash_model import STAGING_SCHEMA
 from relform.plans.normalize import build_model, clean_staging
-from relform.plans.reports import area_coverage, resent_rows, snowflake_join, split_keys
+from relform.plans.reports import area_coverage, resent_rows, snowflake_join, split_keys, without_resent
 
 from helpers import staged_row
 
@@ -104,3 +104,13 @@ def test_deliveries(spark):
     staged = spark.createDataFrame(sent, "crash_id long, state string, src_file string, src_row int")
     assert set(rows(resent_rows(staged, ["src_file", "src_row"]))) == {(None, 1, 0, 0), ("2020-01", 1, 0, 0), ("2020-02", 3, 1, 1)}
     assert rows(split_keys(staged, "crash_id")) == [(1, "2020-01", "2020-02", 2)]
+
+
+def test_rows_differ_by_any_value_also_where_few_columns_are_returned(spark):
+    values = [("ab", "c", 1), ("a", "bc", 1), (None, "c", 1), ("-", "c", 1), ("", "c", 1), ("ab", "c", None)]
+    sent = [(*v, f"2020-0{month}/a.xlsx", i) for month, v in enumerate(values, 1) for i in (month, month)]
+    sent.append(("ab", "c", 1, "2020-09/a.xlsx", 1))  # the first row again
+    staged = spark.createDataFrame(sent, "x string, y string, n int, src_file string, src_row int")
+    kept = without_resent(staged, ["src_file", "src_row"], ["x"])
+    assert kept.columns == ["x"]
+    assert sorted(map(str, (r["x"] for r in kept.collect()))) == sorted(map(str, (v[0] for v in values)))

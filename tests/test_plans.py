@@ -63,3 +63,9 @@ def test_resent_rows_cross_the_network_once(spark, data_dir):
 
 def test_conflicts_hold_each_row_once(spark, data_dir):
     assert "Expand" not in plan(q.crash_attribute_conflicts(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_resent_rows_are_sent_without_their_values(spark, data_dir):
+    staged = q.staging(spark, os.path.join(data_dir, "sf0.001"))
+    sort = re.findall(r"Sort \[.*", plan(reports.resent_rows(staged, SOURCE_ORDER)))
+    assert sort and not any("lga_name" in keys for keys in sort)
