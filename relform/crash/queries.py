@@ -419,7 +419,8 @@ def casualty_trend_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_safe_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Casualty counts in as much detail as groups of at least five people allow; ages by decade."""
-    casualties = reports.without_resent(staging(spark, folder), SOURCE_ORDER)
+    columns = ["age" if c == "age_from" else c for c in PUBLISHED_COLUMNS]
+    casualties = reports.without_resent(staging(spark, folder), SOURCE_ORDER, columns)
     decade = F.when(F.col("age") >= 0, F.col("age") - F.col("age") % 10)
     people = casualties.withColumn("age_from", decade)
     return reports.safe_counts(people, PUBLISHED_COLUMNS, PUBLISHED_IF_LARGE, SMALLEST_PUBLISHED)
