@@ -51,6 +51,8 @@ from relform.streaming import crash_summary
 SQL_DIR = Path(__file__).parent
 LABELS = ("gender", "road_user", "road_type")
 
+TREND_COLUMNS = ("crash_year", "state", "road_user", "crash_id")
+
 # Published casualty counts: grouping columns, those given up for larger groups, and the least group.
 PUBLISHED_COLUMNS = ("crash_year", "state", "road_user", "gender", "age_from", "lga_name")
 PUBLISHED_IF_LARGE = ("lga_name", "age_from", "gender")
@@ -413,8 +415,13 @@ def remove_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def casualty_trend_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Casualties and crashes per year, state and road user, with the change from the year before."""
-    return reports.casualty_trend(remove_resent_rows(spark, folder))
+    """Casualties and crashes per year, state and road user, with the change from the year before.
+
+    Only the columns that it counts are written of each casualty; it reads them several times.
+    """
+    path = scratch_path(spark, "casualties")
+    write_parquet(reports.without_resent(staging(spark, folder), SOURCE_ORDER, TREND_COLUMNS), path)
+    return reports.casualty_trend(read_parquet(spark, path))
 
 
 def publish_safe_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -275,9 +275,11 @@ def casualty_trend(casualties: DataFrame) -> DataFrame:
     ``change`` is NULL without a year and in the first year of all. Crash 0 is a placeholder and
     not counted as a crash.
     """
-    counts = casualties.groupBy("crash_year", "state", "road_user").agg(
-        F.count(F.lit(1)).alias("n_persons"),
-        F.count_distinct(F.when(F.col("crash_id") != 0, F.col("crash_id"))).alias("n_crashes"),
+    group = ["crash_year", "state", "road_user"]
+    dealt = casualties.repartition(task_count(casualties.sparkSession, casualties.count()), *group, "crash_id")
+    per_crash = dealt.groupBy(*group, "crash_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_crash.groupBy(*group).agg(
+        F.sum("n").alias("n_persons"), F.count_if(F.col("crash_id") != 0).alias("n_crashes")
     )
     by_year = Window.partitionBy("state", "road_user").orderBy("crash_year")
     follows = F.lag("crash_year").over(by_year) == F.col("crash_year") - 1
