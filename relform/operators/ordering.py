@@ -67,7 +67,7 @@ def sequential_ids(
     checkpoint_dir(df.sparkSession)
     tie, tag = "__rf_tie", "__rf_tag"
     order_cols = _cols(order)
-    n = partitions or _target_partitions(df)
+    n = partitions or max(_target_partitions(df), task_count(df.sparkSession, df.count()))
     tagged = (
         df.withColumn(tie, F.monotonically_increasing_id())
         .repartitionByRange(n, *order_cols, F.col(tie))
@@ -123,8 +123,8 @@ def first_row_per_key(
 ) -> DataFrame:
     """Keep the whole first row of each key in ``order``.
 
-    Rows are dealt by key before they are sorted, so a task sorts its share of
-    the keys rather than all that it reads.  Rows of frequent keys, found by
+    Rows are dealt by key before they are sorted, to more tasks the more rows
+    there are, so a task sorts a bounded share of the keys.  Rows of frequent keys, found by
     one pass over the keys, are dealt evenly instead and reduced to one per key
     and task (``row_number() == 1`` plans as a WindowGroupLimit) before each key
     is gathered, so no task gets a large share of all rows.  Unlike
@@ -132,6 +132,7 @@ def first_row_per_key(
     ``first(ignorenulls=True)`` it is never mixed from several rows.
     """
     key = F.xxhash64(*keys)
+    n = task_count(df.sparkSession, df.count())
     found = df.select(key.alias("__rf_key")).stat.freqItems(["__rf_key"], FREQUENT_SHARE).first()
     frequent = key.isin(found[0] or [])
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
@@ -139,4 +140,5 @@ def first_row_per_key(
     def first(rows: DataFrame) -> DataFrame:
         return rows.withColumn("__rf_rn", F.row_number().over(w)).where(F.col("__rf_rn") == 1).drop("__rf_rn")
 
-    return first(df.where(~frequent).repartition(*keys)).unionByName(first(df.where(frequent).repartition(*df.columns)))
+    rare = df.where(~frequent).repartition(n, *keys)
+    return first(rare).unionByName(first(df.where(frequent).repartition(n, *df.columns)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relform.crash_model import AREA_COLUMNS, SOURCE_ORDER
-from relform.operators.ordering import first_row_per_key
+from relform.operators.ordering import first_row_per_key, task_count
 from relform.plans.normalize import cleaned
 from relform.plans.reports import delivery, named_delivery
 
@@ -26,6 +26,8 @@ def crash_versions(staged: DataFrame) -> DataFrame:
     rows = staged.select("crash_id", delivery(F.col("src_file")).alias("delivery"), *SOURCE_ORDER, *ATTRIBUTES)
     seen = first_row_per_key(rows, ["crash_id", "delivery"], [*SOURCE_ORDER, *ATTRIBUTES])
     states = seen.select("crash_id", "delivery", F.struct(*[cleaned(c).alias(c) for c in ATTRIBUTES]).alias("now"))
+    # There are at most as many states as staged rows, and those are quick to count.
+    states = states.repartition(task_count(staged.sparkSession, staged.count()), "crash_id")
     by_delivery = Window.partitionBy("crash_id").orderBy("delivery")
     changed = (
         states.withColumn("before", F.lag("now").over(by_delivery))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from relform.operators import ordering
 from relform.operators.ordering import first_row_per_key, sequential_ids, sorted_positions
 
 
@@ -56,3 +57,15 @@ def test_first_row_of_frequent_and_rare_keys(spark):
     expected = {k: min(r[1:] for r in rows if r[0] == k) for k in {r[0] for r in rows}}
     got = first_row_per_key(df, ["k"], ["src_file", "src_row"]).collect()
     assert len(got) == len(expected) and {r["k"]: (r["src_file"], r["src_row"]) for r in got} == expected
+
+
+def largest_partition(df) -> int:
+    return max(r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect())
+
+
+def test_more_rows_get_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    df = spark.range(6000).select(F.col("id").alias("k"), F.lit("a.xlsx").alias("src_file"), F.col("id").alias("src_row"))
+    # keys that may be frequent, 500 at most, can end in one task
+    assert largest_partition(first_row_per_key(df, ["k"], ["src_file", "src_row"])) <= 500
+    assert largest_partition(sequential_ids(df, ["src_file", "src_row"], "row_id")) < 250
