@@ -44,15 +44,17 @@ def with_reasons(staged: DataFrame, model: Model = CRASH_MODEL) -> DataFrame:
     """Add ``reasons``: every target column and rule (table_name, column_name, check) that a row breaks.
 
     Each staged value is judged for itself, also where the crash would take that column from
-    another row.
+    another row. It is cleaned once, however many rules there are for it.
     """
+    names = {source: f"__rf_{source}" for feeds in FEEDS.values() for source in feeds.values()}
+    values = staged.withColumns({name: cleaned(source) for source, name in names.items()})
     broken = [
         F.when(fault, F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), F.lit(check).alias("check")))
         for table, feeds in FEEDS.items()
         for name, source in feeds.items()
-        for check, fault in column_faults(model.table(table).column(name), cleaned(source)).items()
+        for check, fault in column_faults(model.table(table).column(name), F.col(names[source])).items()
     ]
-    return staged.withColumn(REASONS, F.array_compact(F.array(*broken)))
+    return values.withColumn(REASONS, F.array_compact(F.array(*broken))).drop(*names.values())
 
 
 def split_staged(staged: DataFrame, model: Model = CRASH_MODEL) -> tuple[DataFrame, DataFrame]:

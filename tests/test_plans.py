@@ -7,7 +7,7 @@ import re
 
 from relform.crash import queries as q
 from relform.crash_model import SOURCE_ORDER
-from relform.plans import history, reports
+from relform.plans import deliveries, history, reports
 
 
 def plan(df) -> str:
@@ -69,3 +69,8 @@ def test_resent_rows_are_sent_without_their_values(spark, data_dir):
     staged = q.staging(spark, os.path.join(data_dir, "sf0.001"))
     sort = re.findall(r"Sort \[.*", plan(reports.resent_rows(staged, SOURCE_ORDER)))
     assert sort and not any("lga_name" in keys for keys in sort)
+
+
+def test_staged_labels_are_cleaned_once_to_judge_them(spark, data_dir):
+    judged = deliveries.with_reasons(q.staging(spark, os.path.join(data_dir, "sf0.001")))
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
