@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from relform.crash_model import CRASH_MODEL, STAGING_SCHEMA
-from relform.operators import checks
+from relform.operators import checks, ordering
 from relform.operators.spelling import nearest_names
 from relform.plans import deliveries, history, repair, reports
 from relform.sources.staging import MissingTableError
@@ -178,3 +179,10 @@ def test_repaired_tables_pass_all_checks_and_stay_as_they_are(spark, scratch, mo
     assert checks.gate_violations(repaired, CRASH_MODEL).isEmpty()
     assert checks.check_natural_keys(repaired, CRASH_MODEL).isEmpty()
     assert repair.repair_tables(repaired, CRASH_MODEL, f"{scratch}/again").isEmpty()
+
+
+def test_larger_summaries_are_read_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    spark.range(6000).selectExpr("id AS crash_id", "'VIC' AS state").write.parquet(f"{scratch}/changed/batch=0")
+    sizes = crash_summary.read_summary(spark, scratch).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 250
