@@ -12,11 +12,15 @@ _UNITS = {"": 1, "b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 _ROW_BYTES = 16
 
 
+def parse_bytes(value: str) -> int:
+    """Bytes of a size as Spark's settings have it, such as ``128MB`` or ``64k``."""
+    number, unit = re.fullmatch(r"(-?\d+)([bkmgt]?)b?", value.lower()).groups()
+    return int(number) * _UNITS[unit]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasts are off."""
-    value = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).lower()
-    number, unit = re.fullmatch(r"(-?\d+)([bkmgt]?)b?", value).groups()
-    return int(number) * _UNITS[unit]
+    return parse_bytes(str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")))
 
 
 def _bytes(field: T.StructField) -> Column:

@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relform.session import SMALL_READS, bounded_tasks
 from relform.sources.staging import MissingTableError, read_parquet, write_parquet
 
 # Table writes of one set that run at the same time.
@@ -42,7 +43,7 @@ def _publish(
     """Write tables, then a version that has ``earlier`` files and theirs."""
     spark = next(iter(tables.values())).sparkSession
     run = f"data/{uuid.uuid4().hex}"
-    with ThreadPoolExecutor(max_workers=min(len(tables), _WRITERS)) as pool:
+    with bounded_tasks(spark, SMALL_READS), ThreadPoolExecutor(max_workers=min(len(tables), _WRITERS)) as pool:
         for done in [pool.submit(write_parquet, df, f"{folder}/{run}/{name}") for name, df in tables.items()]:
             done.result()
     files = dict(earlier) | {name: [*earlier.get(name, []), f"{run}/{name}"] for name in tables}
