@@ -167,8 +167,9 @@ def validate_model_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_to_target(spark: SparkSession, folder: str) -> DataFrame:
-    """The built crashes narrowed to the target's integer types; rows that do not fit are left out."""
-    return checks.narrow_to_target(build_model(staging(spark, folder)).crashes, "crashes", CRASH_MODEL)
+    """Write the built crashes in the target's integer types, without rows that do not fit, and read them back."""
+    narrowed = checks.narrow_to_target(build_model(staging(spark, folder)).crashes, "crashes", CRASH_MODEL)
+    return table_sets.write_table_set({"crashes": narrowed}, scratch_path(spark, "narrowed"))["crashes"]
 
 
 # ----------------------------------------------------------------- cleaners

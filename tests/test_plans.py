@@ -31,6 +31,12 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "crash_type" not in text
 
 
+def test_rows_by_crash_are_written_before_they_are_returned(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for query in [q.cast_to_target]:
+        assert "Exchange" not in plan(query(spark, folder))
+
+
 def test_keep_first_prunes_before_the_shuffle(spark, data_dir):
     text = plan(q.first_row_per_crash(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in text
