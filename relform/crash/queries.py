@@ -42,7 +42,7 @@ from relform.plans.normalize import (
     first_crash_rows,
     with_label_ids,
 )
-from relform.session import scratch_path
+from relform.session import SMALL_READS, bounded_tasks, scratch_path
 from relform.sources import table_sets
 from relform.sources.staging import read_parquet, with_source_order, write_parquet
 from relform.sources.workbooks import header_columns, workbook_cells, workbook_headers, workbook_row_counts
@@ -124,7 +124,8 @@ def built_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     staging.
     """
     built = build_model(staging(spark, folder)).tables()
-    built["crashes"] = built["crashes"].checkpoint(eager=True)
+    with bounded_tasks(spark, SMALL_READS):
+        built["crashes"] = built["crashes"].checkpoint(eager=True)
     return built
 
 
