@@ -43,3 +43,10 @@ def most_tasks(spark, step) -> int:
 
 def test_tables_are_written_from_small_reads(spark, scratch, genders):
     assert len(write_table_set({"genders": genders}, f"{scratch}/set")["genders"].inputFiles()) == 16
+
+
+def test_targets_are_appended_from_small_reads(spark, scratch, genders):
+    database = f"test_appended_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{scratch}/db'")
+    targets.create_tables(spark, database, CRASH_MODEL)
+    assert most_tasks(spark, lambda: targets.append_in_order(spark, {"genders": genders}, database, CRASH_MODEL)) == 16
