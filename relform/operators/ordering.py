@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relform.session import checkpoint_dir
+from relform.session import SMALL_READS, bounded_tasks, checkpoint_dir
 
 # Above this many rows a sorted set is numbered with the distributed
 # range method instead of one single-partition window.
@@ -74,8 +74,9 @@ def sequential_ids(
         .sortWithinPartitions(*order_cols, F.col(tie))
         .withColumn(tag, F.monotonically_increasing_id())
         .drop(tie)
-        .checkpoint(eager=True)
     )
+    with bounded_tasks(df.sparkSession, SMALL_READS):
+        tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col(tag), _LOCAL_BITS)
     local = F.col(tag).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = tagged.groupBy(part.alias("__rf_part")).agg(F.count(F.lit(1)).alias("__rf_n"))
