@@ -49,6 +49,10 @@ def test_rows_are_numbered_from_small_reads(spark, genders):
     assert most_tasks(spark, lambda: sequential_ids(genders, ["gen_id"], "row_id")) == 16
 
 
+def test_the_gate_runs_at_once_in_small_reads(spark, genders):
+    assert most_tasks(spark, lambda: checks.gate_violations({"genders": genders}, CRASH_MODEL)) == 16
+
+
 def test_targets_are_appended_from_small_reads(spark, scratch, genders):
     database = f"test_appended_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE `{database}` LOCATION '{scratch}/db'")
