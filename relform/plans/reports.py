@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relform.operators.ordering import sorted_positions, task_count
-from relform.session import checkpoint_dir
+from relform.session import SMALL_READS, bounded_tasks, checkpoint_dir
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -120,7 +120,8 @@ def references(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct ids in each of ``columns`` as (column_name, id), from one scan of the facts."""
     checkpoint_dir(facts.sparkSession)
     ids = facts.select(*[F.col(c).cast("long").alias(c) for c in columns]).unpivot([], list(columns), "column_name", "id")
-    return ids.where(F.col("id").isNotNull()).distinct().checkpoint()
+    with bounded_tasks(facts.sparkSession, SMALL_READS):
+        return ids.where(F.col("id").isNotNull()).distinct().checkpoint()
 
 
 def unreferenced(dim: DataFrame, id_col: str, referenced: DataFrame, ref_col: str) -> DataFrame:

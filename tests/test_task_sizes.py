@@ -49,6 +49,10 @@ def test_rows_are_numbered_from_small_reads(spark, genders):
     assert most_tasks(spark, lambda: sequential_ids(genders, ["gen_id"], "row_id")) == 16
 
 
+def test_references_are_found_by_small_reads(spark, genders):
+    assert most_tasks(spark, lambda: references(genders, ["gen_id"])) == 16
+
+
 def test_the_gate_runs_at_once_in_small_reads(spark, genders):
     assert most_tasks(spark, lambda: checks.gate_violations({"genders": genders}, CRASH_MODEL)) == 16
 
