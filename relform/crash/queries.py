@@ -322,30 +322,32 @@ def sequential_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     return sequential_ids(rows, list(SOURCE_ORDER), "row_id").select("row_id", *SOURCE_ORDER)
 
 
-def _first_rows_with_area(spark: SparkSession, folder: str) -> DataFrame:
-    staged = staging(spark, folder)
+def crash_areas(staged: DataFrame) -> DataFrame:
+    """Each crash's area id and how many area parts are NULL in its first row."""
     *_, areas = build_dimensions(staged)
     first = first_crash_rows(staged.select("crash_id", *AREA_COLUMNS, *SOURCE_ORDER))
     first = first.withColumn("remoteness", clean_remoteness())
-    return lookup_id(
+    found = lookup_id(
         first, areas.table, dict(zip(AREA_COLUMNS, AREA_NAMES)), "are_id",
         null_safe=True, dim_bytes=areas.bytes,
     )
+    n_null = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in AREA_COLUMNS])
+    return found.select("crash_id", n_null.alias("n_null_parts"), "are_id")
+
+
+def _written_crash_areas(spark: SparkSession, folder: str) -> DataFrame:
+    areas = {"crash_areas": crash_areas(staging(spark, folder))}
+    return table_sets.write_table_set(areas, scratch_path(spark, "crash-areas"))["crash_areas"]
 
 
 def lookup_area_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Each crash's area id, matched on four columns with NULL equal to NULL."""
-    return _first_rows_with_area(spark, folder).select("crash_id", "are_id")
+    """Write each crash's area id, matched on four columns with NULL equal to NULL, and read it back."""
+    return _written_crash_areas(spark, folder).select("crash_id", "are_id")
 
 
 def null_area_key_crashes(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes whose first row has NULL area parts, with the area they resolve to."""
-    n_null = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in AREA_COLUMNS])
-    return (
-        _first_rows_with_area(spark, folder)
-        .select("crash_id", n_null.alias("n_null_parts"), "are_id")
-        .where(F.col("n_null_parts") > 0)
-    )
+    return _written_crash_areas(spark, folder).where(F.col("n_null_parts") > 0)
 
 
 def lookup_label_key(spark: SparkSession, folder: str) -> DataFrame:

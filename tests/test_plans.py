@@ -29,11 +29,14 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<speed_limit:string,src_file:string,src_row:int>" in text
     text = plan(q.lookup_area_key(spark, folder))
     assert "crash_type" not in text
+    text = plan(q.crash_areas(q.staging(spark, folder)))  # the plan behind the written areas
+    assert "lga_name" in text and "crash_type" not in text
+    assert not any(name in text for name in ("EvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"))
 
 
 def test_rows_by_crash_are_written_before_they_are_returned(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    for query in [q.cast_to_target]:
+    for query in [q.cast_to_target, q.lookup_area_key, q.null_area_key_crashes]:
         assert "Exchange" not in plan(query(spark, folder))
 
 
