@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from relform.llm.pair_merging import PieceCache, merge_pairs
 
 #: Code points scanned together; a longer text is scanned as a whole.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 250_000
 #: Rows of an Arrow batch worked on at a time, to bound the arrays in between.
 ROWS = 500
 #: Pieces whose ids a worker remembers; about 250 bytes each.
-PIECES = 500_000
+PIECES = 200_000
+#: Bytes up to which a piece is merged by plain search, which is faster there than a heap.
+SHORT_PIECE = 64
 _BLOCK = 256
 
 # Symbols. SHORT and LONG are apostrophes before a contraction's one or two letters ('s, 're);
@@ -81,7 +83,9 @@ def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 def _classes() -> np.ndarray:
     """The symbol of each code point: LETTER, NUMBER, GAP (white space) or OTHER."""
     out = np.full(0x110000, OTHER, np.uint8)
-    every = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "�" for c in range(0x110000))
+    points = np.arange(0x110000, dtype=np.uint32)
+    points[0xD800:0xE000] = 0xFFFD  # surrogates are no characters
+    every = points.tobytes().decode("utf-32-le")  # built at once: a string for each would take 100 MB
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (GAP, r"\p{White_Space}+")):
         for run in regex.finditer(pattern, every):
             out[run.start() : run.end()] = kind
@@ -170,9 +174,25 @@ class ByteBpe:
         if (whole := self._rank.get(data)) is not None:
             return np.int32(whole).tobytes()
         symbols = [self._bytes[b] for b in data]
-        merge_pairs(symbols, lambda pair: self._rank.get(pair[0] + pair[1]))
+        if len(data) <= SHORT_PIECE:
+            self._merge_short(symbols)
+        else:
+            merge_pairs(symbols, lambda pair: self._rank.get(pair[0] + pair[1]))
         return array("i", [self._rank[s] for s in symbols if s is not None]).tobytes()
 
+    def _merge_short(self, symbols: list[bytes]) -> None:
+        """Merge adjacent symbols in place, lowest rank first and leftmost among equals."""
+        rank, none = self._rank.get, len(self._tokens)
+        ranks = [rank(a + b, none) for a, b in zip(symbols, symbols[1:])]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            symbols[i] += symbols.pop(i + 1)
+            ranks.pop(i)
+            if i < len(ranks):
+                ranks[i] = rank(symbols[i] + symbols[i + 1], none)
+            if i:
+                ranks[i - 1] = rank(symbols[i - 1] + symbols[i], none)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts, the byte offset of each token in its text, and where texts begin."""
         ids, begins, find = [], [0], self._ids.__getitem__

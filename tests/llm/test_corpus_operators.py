@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -64,6 +65,28 @@ def test_checked_encoding_equals_plain_encoding(odd):
     assert byte_bpe.encode_checked(odd.limit(0), path).count() == 0
 
 
+def test_classes_of_code_points_take_little_memory_to_build():
+    tracemalloc.start()
+    try:
+        classes = byte_bpe._classes.__wrapped__()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [int(classes[ord(c)]) for c in "é٣\x85!"] == [byte_bpe.LETTER, byte_bpe.NUMBER, byte_bpe.GAP, byte_bpe.OTHER]
+    assert classes[0xD800] == byte_bpe.OTHER
+    assert peak < 30_000_000
+
+
+def test_short_and_long_pieces_merge_as_in_the_library():
+    raw = Path(vocabulary("byte_bpe_multi_50k.tiktoken")).read_bytes()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, raw.splitlines())}
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aaeinstré漢", k=n)) for n in range(1, 2 * byte_bpe.SHORT_PIECE) for _ in range(5)]
+    ids, _, begins = byte_bpe.ByteBpe(raw).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_boundaries_by_scan_equal_the_pattern():
     import regex
 
